@@ -1,0 +1,17 @@
+from helpers import assert_frames_match, duckdb_frame
+
+from homescope.plans import market
+from homescope.plans.sql import load
+
+
+def test_price_segments_matches_duckdb(spark, small):
+    got = market.price_segments(spark, small).toPandas()
+    want = duckdb_frame(small, load("price_segments"))
+    assert len(got) > 0
+    assert_frames_match(got, want, ["dataset_id", "segment"])
+
+
+def test_price_segments_odd(spark, odd):
+    got = market.price_segments(spark, odd).toPandas()
+    want = duckdb_frame(odd, load("price_segments"))
+    assert_frames_match(got, want, ["dataset_id", "segment"])
