@@ -71,3 +71,55 @@ def pearson(x, y) -> Column:
 def format_fixed0(c) -> Column:
     """Format a double with 0 decimals after half-to-even rounding."""
     return F.format_string("%.0f", F.rint(col(c)))
+
+
+def seeded_hash(seed: int, c) -> Column:
+    """A 64-bit hash of ``c`` under ``seed``: a fixed function of both, not of partitioning."""
+    return F.xxhash64(F.lit(int(seed)).cast("bigint"), col(c))
+
+
+def unit_hash(seed: int, c) -> Column:
+    """``seeded_hash`` mapped to a double in [0, 1)."""
+    bits = seeded_hash(seed, c).bitwiseAND(F.lit((1 << 53) - 1))
+    return bits.cast("double") / F.lit(float(1 << 53))
+
+
+def fixed0(c) -> Column:
+    """A number as text with no decimals, rounded half to even (``%.0f`` after ``rint``)."""
+    return F.format_string("%.0f", F.rint(col(c)))
+
+
+def float_text(c) -> Column:
+    """A double as Python prints it: shortest round-trip digits, plain notation.
+
+    Integral values print without a fraction (``109600``); others as ``85.5``.
+    Spark's own text form switches to ``1.2E7`` notation at 10^7, so exponent
+    forms are expanded here. Non-finite values give null.
+    """
+    x = col(c).cast("double")
+    s = x.cast("string")
+    mant = F.substring_index(s, "E", 1)
+    exp = F.substring_index(s, "E", -1).cast("int")
+    neg = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(mant, "-", ""), r"\.", "")
+    digits = F.when(digits.endswith("0") & (F.length(digits) == 2), F.substring(digits, 1, 1)).otherwise(digits)
+    int_part = F.rpad(digits, exp + 1, "0")
+    frac = F.substring(digits, exp + 2, 1000)
+    big = F.concat(neg, int_part, F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")))
+    small = F.concat(neg, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    rest = F.substring(digits, 2, 1000)
+    tiny = F.concat(
+        neg,
+        F.substring(digits, 1, 1),
+        F.when(F.length(rest) > 0, F.concat(F.lit("."), rest)).otherwise(F.lit("")),
+        F.lit("e-"),
+        F.lpad((-exp).cast("string"), 2, "0"),
+    )
+    expanded = F.when(exp >= 0, big).when(exp >= -4, small).otherwise(tiny)
+    integral = (F.abs(x) < F.lit(9.0e18)) & (x == F.floor(x))
+    return (
+        F.when(~is_finite(x), F.lit(None).cast("string"))
+        .when(integral, F.floor(x).cast("bigint").cast("string"))
+        .when(s.contains("E"), expanded)
+        .otherwise(s)
+    )
