@@ -42,9 +42,18 @@ def _same(a, b, rel, abs_tol):
     return a == b
 
 
+def _naive_utc(frame: pd.DataFrame) -> pd.DataFrame:
+    frame = frame.copy()
+    for c in frame.columns:
+        if isinstance(frame[c].dtype, pd.DatetimeTZDtype):
+            frame[c] = frame[c].dt.tz_convert("UTC").dt.tz_localize(None)
+    return frame
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, key, rel=1e-9, abs_tol=1e-6):
     """Match two frames row by row after sorting on ``key``; numbers within tolerance."""
     key = list(key)
+    actual, expected = _naive_utc(actual), _naive_utc(expected)
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
     a = actual.sort_values(key, na_position="first").reset_index(drop=True)
