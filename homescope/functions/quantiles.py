@@ -28,6 +28,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(df: DataFrame, keys: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Sub-buckets per group so the largest group's pieces hold about ``rows_per_bucket`` rows.
+
+    Runs one small aggregate (the largest group size). Each row carries the
+    group's cut points through a join, so small tables get few cuts and large
+    ones up to 1024.
+    """
+    keys = list(keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")) if keys else df.select(F.lit(1).alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+    return int(min(1024, max(8, -(-largest // rows_per_bucket))))
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,8 +52,8 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     *,
     long: bool = False,
-    buckets: int = 256,
-    accuracy: int = 10000,
+    buckets: int | None = None,
+    accuracy: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys``.
 
@@ -54,6 +70,10 @@ def exact_quantiles(
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     v = df.select(*keys, F.col(value).cast("double").alias("_v")).where(cond)
+    if buckets is None:
+        buckets = bucket_count(v, keys)
+    if accuracy is None:
+        accuracy = max(1000, 20 * buckets)
 
     cut_probs = [i / buckets for i in range(1, buckets)]
     stats = v.groupBy(*keys).agg(

@@ -388,8 +388,9 @@ def correlated_pairs(listings: DataFrame, threshold: float = 0.8, columns: Seque
     pos = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
     m = correlation_matrix(listings, cols)
     kept = m.where((pos[F.col("x")] < pos[F.col("y")]) & (F.abs("r") > threshold))
-    counts = kept.groupBy(KEY).agg(F.count(F.lit(1)).cast("int").alias("n_pairs"))
-    return kept.join(counts, KEY).select(KEY, "x", "y", "r", F.abs("r").alias("abs_r"), "n_pairs")
+    # The window runs over the kept pairs only: at most 21 rows per dataset.
+    n_pairs = F.count(F.lit(1)).over(Window.partitionBy(KEY)).cast("int")
+    return kept.select(KEY, "x", "y", "r", F.abs("r").alias("abs_r"), n_pairs.alias("n_pairs"))
 
 
 SENSITIVITY_FEATURES = ["area", "rooms", "baths", "year_built", "zone_id", "condition"]
@@ -465,7 +466,7 @@ def approx_price_quantiles(listings: DataFrame, price: str = "price", accuracy:
     )
 
 
-def approx_distinct_profile(listings: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_profile(listings: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.05) -> DataFrame:
     """Per dataset and data column: HyperLogLog++ distinct count of non-null, non-NaN values."""
     cols = data_columns(listings, columns)
     stats = listings.groupBy(KEY).agg(
