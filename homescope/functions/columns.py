@@ -17,14 +17,18 @@ def col(c) -> Column:
 
 
 def is_finite(c) -> Column:
-    """True for a real number; false for null, NaN and +/-inf."""
-    return F.coalesce(col(c).cast("double").between(-MAX_DOUBLE, MAX_DOUBLE), F.lit(False))
+    """True for a real number; false for null, NaN and +/-inf.
+
+    One comparison: NaN sorts above infinity in Spark, so ``abs(x) < inf``
+    is false for NaN and for both infinities.
+    """
+    return F.coalesce(F.abs(col(c).cast("double")) < F.lit(float("inf")), F.lit(False))
 
 
 def finite(c) -> Column:
     """The value as a double when finite, otherwise null (NaN and inf count as missing)."""
     x = col(c).cast("double")
-    return F.when(x.between(-MAX_DOUBLE, MAX_DOUBLE), x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def is_missing(c, numeric: bool) -> Column:

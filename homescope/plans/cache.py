@@ -1,0 +1,23 @@
+"""Fitted models kept for the life of a Spark application.
+
+Several jobs read the same fitted model (the anomaly forests, the k-means
+centres, a trained price model). Fitting once per application and input
+folder lets them share it, the way a deployment would load a saved model
+rather than refit it for every report.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+_fitted: dict[tuple, Any] = {}
+
+
+def fitted(spark: SparkSession, key: tuple, make: Callable[[], Any]) -> Any:
+    full = (spark.sparkContext.applicationId, *key)
+    if full not in _fitted:
+        _fitted[full] = make()
+    return _fitted[full]
