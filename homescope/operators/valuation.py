@@ -194,3 +194,28 @@ def portfolio_valuation(listings: DataFrame, as_of_year: int = 2025) -> DataFram
         round_even("_med", 2).alias("median_payback"),
         F.col("high_risk").cast("bigint"),
     )
+
+
+def appraise(predicted: DataFrame, listings: DataFrame, r2: float | None, as_of_year: int = 2025) -> DataFrame:
+    """Valuation figures for every predicted listing, with the predicted price in place of price.
+
+    ``predicted``: row_id, predicted. ``r2`` is the model's test R² (0.8 when unknown).
+    """
+    rows = predicted.join(listings.select("row_id", "year_built", "zone_id"), "row_id")
+    r = with_rates(rows, price="predicted", as_of_year=as_of_year)
+    y = yield_columns(F.col("_P"))
+    risk, _, _ = risk_columns()
+    demand, _, _, _ = demand_columns(F.col("_P"))
+    trend, _, confidence = outlook_columns(0.8 if r2 is None else r2)
+    return r.select(
+        "row_id",
+        "predicted",
+        "growth_pct",
+        round_even(projected_value(10), 2).alias("value_10y"),
+        round_even(y["roi"], 2).alias("roi"),
+        round_even(y["payback"], 1).alias("payback"),
+        risk.alias("risk"),
+        demand.alias("demand"),
+        trend.alias("trend"),
+        confidence.alias("confidence"),
+    )
