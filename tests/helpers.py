@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,8 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
 
 
 def _same(a, b, rel, abs_tol):
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA or a is pd.NaT:
         return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA or b is pd.NaT
     if b is None or b is pd.NA or b is pd.NaT or (isinstance(b, float) and math.isnan(b)):
