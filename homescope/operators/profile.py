@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -480,3 +482,50 @@ def approx_distinct_profile(listings: DataFrame, columns: Sequence[str] | None =
             )
         ),
     )
+
+
+VIF_FEATURES = ["area", "rooms", "baths", "year_built", "zone_id", "condition"]
+
+
+def variance_inflation(listings: DataFrame, features: Sequence[str] = VIF_FEATURES) -> DataFrame:
+    """Per dataset, each feature's variance inflation factor and collinearity level.
+
+    The correlation matrix of the features on complete rows comes from one
+    aggregate; only that small matrix (features x features per dataset) is
+    inverted, by one pandas call per dataset row. A singular matrix or a
+    constant feature gives +infinity.
+    """
+    feats = [c for c in features if c in listings.columns]
+    complete = listings
+    for c in feats:
+        complete = complete.where(is_finite(c))
+    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i + 1:]]
+    stats = complete.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.stddev_pop(finite(c)).alias(f"s__{c}") for c in feats],
+        *[pearson(finite(a), finite(b)).alias(f"r__{a}__{b}") for a, b in pairs],
+    ).where(F.col("_n") >= 2)
+
+    def invert(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            k = len(feats)
+            constant = any(not (row[f"s__{c}"] > 0) for c in feats)
+            r = np.eye(k)
+            for i, a in enumerate(feats):
+                for j, b in enumerate(feats):
+                    if i < j:
+                        v = row[f"r__{a}__{b}"]
+                        r[i, j] = r[j, i] = 0.0 if pd.isna(v) else v
+            vif = np.full(k, np.inf)
+            if not constant and np.linalg.cond(r) < 1e12:
+                vif = np.diag(np.linalg.inv(r))
+            for c, v in zip(feats, vif):
+                out.append((int(row[KEY]), c, float(v)))
+        return pd.DataFrame(out, columns=[KEY, "feature", "vif"])
+
+    vifs = stats.groupBy(KEY).applyInPandas(invert, f"{KEY} bigint, feature string, vif double")
+    level = F.when(F.col("vif") < 5, "low").when(F.col("vif") < 10, "moderate").otherwise("high")
+    leveled = vifs.withColumn("level", level)
+    n_high = F.sum((F.col("level") == "high").cast("int")).over(Window.partitionBy(KEY)).cast("int")
+    return leveled.select(KEY, "feature", "vif", "level", n_high.alias("n_high"))
