@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from homescope.functions.columns import finite, round_even, unit_hash
 from homescope.functions.quantiles import exact_quantiles
 from homescope.operators.market import with_price_deviation
-from homescope.session import cut_lineage
+from homescope.session import cut_lineage, spread
 
 KEY = "dataset_id"
 FEATURES = ["price", "area", "rooms", "baths", "year_built"]
@@ -225,7 +225,7 @@ def score_rows(rows: DataFrame, forests: DataFrame, features: Sequence[str]) ->
                 raw[pdf.index.get_indexer(part.index)] = -np.power(2.0, -mean_h / c)
             yield pd.DataFrame({"row_id": pdf["row_id"].to_numpy(), KEY: pdf[KEY].to_numpy(), "raw": raw})
 
-    return rows.select("row_id", KEY, *features).mapInPandas(score, f"row_id bigint, {KEY} bigint, raw double")
+    return spread(rows.select("row_id", KEY, *features)).mapInPandas(score, f"row_id bigint, {KEY} bigint, raw double")
 
 
 def anomaly_scores(

@@ -36,9 +36,11 @@ def l2_normalize(df: DataFrame, col: str = "vector") -> DataFrame:
     """Adds ``norm`` and rescales ``col`` to unit length; zero vectors stay as they are."""
     v = F.col(col)
     bad = v.isNull() | has_bad_element(v)
-    n = norm(v)
+    # The length goes into its own column first so the division does not recompute it per element.
+    with_norm = df.withColumn("norm", F.when(~bad, norm(v)))
+    n = F.col("norm")
     scaled = F.when(n == 0, v).otherwise(F.transform(v, lambda x: x / n))
-    return df.withColumn("norm", F.when(~bad, n)).withColumn(col, F.when(~bad, scaled))
+    return with_norm.withColumn(col, F.when(~bad, scaled))
 
 
 def l2_normalize_gallery(gallery: DataFrame) -> DataFrame:

@@ -50,3 +50,16 @@ def cut_lineage(df):
     """Materialize ``df`` reliably (survives executor loss) and return the result."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df):
+    """``df`` over at least as many partitions as the cluster has cores.
+
+    Python-heavy steps (tree walks, gradient passes) run one task per
+    partition; a table stored in a few large files would otherwise keep most
+    cores idle. Frames already split wider are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
