@@ -166,11 +166,14 @@ def test_anomaly_flags_about_five_percent(spark, small):
     scores = anomalies.price_anomaly_scores(spark, small).toPandas()
     from homescope.sources.tables import listings
 
-    rows = listings(spark, small).select("row_id", "dataset_id").toPandas().merge(scores, on="row_id")
+    rows = listings(spark, small).select("row_id", "dataset_id", "price").toPandas().merge(scores, on="row_id")
     assert len(rows) == len(scores)
     for _, g in rows.groupby("dataset_id"):
         if len(g) >= 100:
             assert 0.03 <= g.flagged.mean() <= 0.07
+        finite = g[np.isfinite(g.price)]
+        extreme = finite[finite.price > 100 * finite.price.median()]
+        assert extreme.flagged.all()
 
 
 def test_stream_restart_counts_nothing_twice(spark, odd, tmp_path):
