@@ -64,5 +64,5 @@ def train_test_split(
 
 
 def clean_datasets(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaning report per dataset (see ``homescope.sources.cleaned`` for the writes)."""
+    """The cleaning report per dataset; ``homescope.sources.cleaned.write_cleaned`` also writes the copies."""
     return features.clean_report(listings(spark, root))[1]

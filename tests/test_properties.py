@@ -183,3 +183,26 @@ def test_stream_restart_counts_nothing_twice(spark, odd, tmp_path):
     assert first.equals(again)
     total = spark.read.parquet(os.path.join(odd, "run_records.parquet")).count()
     assert first.n.sum() <= total
+
+
+def test_cleaned_copies_are_written_and_registered(spark, small, tmp_path):
+    from homescope.sources.cleaned import write_cleaned
+    from homescope.sources.tables import read_table
+
+    out = str(tmp_path / "cleaned")
+    report = write_cleaned(listings_of(spark, small), read_table(spark, small, "datasets"), out).toPandas()
+    registry = spark.read.parquet(out + "/datasets").toPandas()
+    copies = spark.read.parquet(out + "/listings").groupBy("dataset_id").count().toPandas()
+    merged = report.merge(registry, left_on="new_dataset_id", right_on="dataset_id", suffixes=("", "_reg"))
+    assert len(merged) == len(report)
+    assert (merged.n_rows == merged.rows_after).all()
+    assert (merged.parent_id == merged.dataset_id).all()
+    assert merged.name.str.endswith(" (Clean)").all() and merged.is_clean.all()
+    counts = dict(zip(copies.dataset_id, copies["count"]))
+    assert all(counts.get(r.new_dataset_id, 0) == r.rows_after for r in report.itertuples())
+
+
+def listings_of(spark, root):
+    from homescope.sources.tables import listings
+
+    return listings(spark, root)
