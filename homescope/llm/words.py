@@ -26,7 +26,7 @@ _BYTE[65:91] = _BYTE[97:123]
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64."""
     if base not in _powers or len(_powers[base]) < n:
         factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
@@ -66,8 +66,8 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space))))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(joined) + 1, np.uint64)
-    np.cumsum(_BYTE[joined] * _power(_BASE, len(joined)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(joined))[starts])
+    np.cumsum(_BYTE[joined] * power(_BASE, len(joined)), out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * power(_BASE_INVERSE, len(joined))[starts])
     bounds = np.concatenate(([0], np.searchsorted(starts, text_ends)))
     return hashes, starts, ends, bounds
 
