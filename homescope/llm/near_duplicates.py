@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.llm.components import connected_components
+from homescope.llm.phases import finished
 from homescope.llm.words import shingles, slices, word_spans
-from homescope.session import cut_lineage
 
 TREES = 16
 DEPTH = 8
@@ -102,7 +102,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, size: int, percent: int)
         return pd.Series([one(a, b) for a, b in zip(left, right)], dtype=bool)
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    items = cut_lineage(documents.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, items binary"))
+    items = finished(documents.join(wanted, "id", "left_semi").mapInArrow(sets, "id long, items binary"))
     left = items.select(F.col("id").alias("a"), F.col("items").alias("left"))
     right = items.select(F.col("id").alias("b"), F.col("items").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
@@ -123,7 +123,7 @@ def near_duplicate_groups(
     0.9999 (above 0.999 at 0.8); no pair below the threshold is linked.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = cut_lineage(rows.mapInArrow(_sign(shingle_words), "id long, n_shingles long, k1 long, k2 long, signature binary"))
+    signed = finished(rows.mapInArrow(_sign(shingle_words), "id long, n_shingles long, k1 long, k2 long, signature binary"))
 
     sets = signed.where("n_shingles > 0").groupBy("k1", "k2", "n_shingles").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
     width = 2 * DEPTH
@@ -135,10 +135,10 @@ def near_duplicate_groups(
     ).select("k.tree", "k.key", "id")
     ordered = keys.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
     votes = ordered.mapInPandas(_neighbours, "a long, b long").where("a < b").groupBy("a", "b").agg(F.count("*").alias("votes"))
-    candidates = cut_lineage(votes)
+    candidates = finished(votes)
 
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("votes", -F.col("a"))).alias("a")).select("a", "b")
-    links = cut_lineage(_confirmed(best, rows, shingle_words, percent))
+    links = finished(_confirmed(best, rows, shingle_words, percent))
     groups = connected_components(links)
 
     def label(pairs: DataFrame, end: str) -> DataFrame:
@@ -146,7 +146,7 @@ def near_duplicate_groups(
         return pairs.join(named, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
 
     rest = label(label(candidates.join(best, ["a", "b"], "left_anti"), "a"), "b").where("a_group <> b_group").select("a", "b")
-    more = _confirmed(cut_lineage(rest), rows, shingle_words, percent)
+    more = _confirmed(finished(rest), rows, shingle_words, percent)
     groups = connected_components(links.unionByName(more))
 
     classes = sets.select("k1", "k2", "n_shingles", F.col("id").alias("node")).join(groups, "node", "left")
