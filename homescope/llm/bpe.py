@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from itertools import filterfalse
 
 import numpy as np
@@ -20,12 +21,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from homescope.llm.phases import few_at_once
 from homescope.llm.words import slices
 
 WORD_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 MERGED_AT_ONCE = 1 << 20
 NONE = np.iinfo(np.int64).max
 
@@ -220,22 +222,6 @@ def _share(spark: SparkSession, tokenizer: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode(spark: SparkSession, text: Column, tokenizer: str) -> Column:
-    """Token ids of a text column as ``array<int>``, as the tokenizer file defines them without
-    added special tokens. Special tokens written out in a text count as such. A null or blank
-    text has no ids."""
-    shared = _share(spark, tokenizer)
-
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(shared)
-        out = [b for i, j in slices(texts) for b in vocabulary.encode(texts.slice(i, j - i).to_pylist())]
-        offsets = np.cumsum([0, *(len(b) // 4 for b in out)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))
-
-    return ids(text)
-
-
 def decode(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
     """The text of token ids, special tokens included; null or no ids give an empty text."""
     shared = _share(spark, tokenizer)
@@ -254,11 +240,29 @@ def ids_digest(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b"").hexdigest() for x in lists])
 
 
-def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``documents`` with ``ids`` and ``n_tokens`` added in front of other columns of those names."""
-    kept = documents.drop("ids", "n_tokens")
-    coded = kept.withColumn("ids", encode(documents.sparkSession, F.col("text"), tokenizer))
-    return coded.withColumn("n_tokens", F.size("ids").cast("long"))
+def encode_documents(documents: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
+    """``documents`` with ``ids`` (``array<int>``) and ``n_tokens``, in place of columns of these names.
+
+    Ids are those of the tokenizer file without added special tokens; special tokens written out in
+    a text count as such. A null or blank text has no ids."""
+    documents = documents.drop("ids", "n_tokens")
+    few_at_once(documents.sparkSession)
+    shared = _share(documents.sparkSession, tokenizer)
+    place = documents.columns.index(text_col)
+
+    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(shared)
+        for batch in batches:
+            for i, j in slices(batch.column(place)):
+                part = batch.slice(i, j - i)
+                coded = vocabulary.encode(part.column(place).to_pylist())
+                offsets = np.cumsum([0, *(len(b) // 4 for b in coded)])
+                ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+        vocabulary.words.clear()  # the worker lives on for other jobs
+
+    schema = StructType([*documents.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+    return documents.mapInArrow(add_ids, schema).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def round_trip(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homescope.llm.phases import few_at_once
 from homescope.llm.words import slices
 
 WIDTH = 512
 TRAINING_DOCUMENTS = 40_000
 BLANK = 32
+GRAMS_AT_ONCE = 4_096
 
 _alphabet: list[np.ndarray] = []
 _letters: dict[int, np.ndarray] = {}
@@ -58,8 +60,8 @@ def profiles(texts: pa.Array) -> np.ndarray:
     distinct, column = np.unique(grams, return_inverse=True)
     vectors = np.stack([_letter(int(s)) for s in symbols])
     out = np.zeros((len(parts), WIDTH), np.float32)
-    for at in range(0, len(distinct), 1 << 14):
-        block = distinct[at : at + (1 << 14)]
+    for at in range(0, len(distinct), GRAMS_AT_ONCE):
+        block = distinct[at : at + GRAMS_AT_ONCE]
         bound = np.roll(vectors, 2, axis=1)[block // (n * n)] * np.roll(vectors, 1, axis=1)[block // n % n] * vectors[block % n]
         inside = (column >= at) & (column < at + len(block))
         cells = np.bincount(owner[inside] * len(block) + column[inside] - at, minlength=len(parts) * len(block))
@@ -71,6 +73,7 @@ def profiles(texts: pa.Array) -> np.ndarray:
 def language_vectors(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
     """A unit vector for each language of ``labelled`` (``text``, ``lang``), from all rows or, of
     more than ``most``, an even sample of about that many chosen by a hash of the text."""
+    few_at_once(labelled.sparkSession)
     labelled = labelled.where("lang is not null").select("text", "lang")
     share = min(1.0, most / max(1, labelled.count()))
     if share < 1:
@@ -112,7 +115,8 @@ def identify(text: Column, vectors: dict[str, np.ndarray]) -> Column:
             scores += np.clip(cosines[np.arange(len(top)), top], 0, 1).astype(float).tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return best(text)
+    # Spark may run a deterministic function again for every filter on its result.
+    return best.asNondeterministic()(text)
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.llm.components import connected_components
-from homescope.llm.phases import finished
+from homescope.llm.phases import few_at_once, finished
 from homescope.llm.words import shingles, slices, word_spans
 
 TREES = 16
@@ -122,6 +122,7 @@ def near_duplicate_groups(
     A pair at the threshold 0.85 is proposed by at least one tree with a probability above
     0.9999 (above 0.999 at 0.8); no pair below the threshold is linked.
     """
+    few_at_once(documents.sparkSession)
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = finished(rows.mapInArrow(_sign(shingle_words), "id long, n_shingles long, k1 long, k2 long, signature binary"))
 

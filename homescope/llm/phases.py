@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homescope.session import cut_lineage
 
@@ -19,3 +19,11 @@ def finished(df: DataFrame) -> DataFrame:
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return df
+
+
+def few_at_once(spark: SparkSession, rows: int = 1_000) -> None:
+    """Hand Python tasks at most ``rows`` rows at a time from now on in this session: texts are
+    long, and Spark's usual 10,000 of them take much of a worker's memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key)) > rows or int(spark.conf.get(key)) <= 0:
+        spark.conf.set(key, rows)

@@ -19,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homescope.llm.phases import few_at_once
 from homescope.session import cut_lineage, new_work_path
 
 MAGIC = b"\x1f\x8b\x08"
@@ -49,6 +50,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     in full; the others are revisits that refer to it. A null payload is empty, a null URL too.
     A task that is run again writes a new file; only files of finished tasks are returned.
     """
+    few_at_once(pages.sparkSession)
     rows = pages.select(
         F.col(id_col).cast("long").alias("id"),
         F.coalesce(F.col(url_col), F.lit("")).alias("url"),
