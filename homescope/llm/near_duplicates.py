@@ -67,17 +67,27 @@ def _sign(size: int):
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of rows at most NEIGHBOURS apart in a sorted order that share the shortest prefix."""
+    """Pairs of rows at most NEIGHBOURS apart in a sorted order that share the shortest prefix.
+
+    If even the row NEIGHBOURS before shares it, the region is dense: a row then pairs with those
+    that share more levels than that one does, and with the row next to it."""
     held = None
     for batch in batches:
         rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
         new = 0 if held is None else len(held)
         ids, trees = rows["id"].to_numpy(), rows["tree"].to_numpy()
-        prefix = np.frombuffer(b"".join(k[: 2 * SHORTEST_PREFIX] for k in rows["key"]), ">u8")
+        levels = np.frombuffer(b"".join(rows["key"]), ">u2").reshape(-1, DEPTH)
+
+        def shared(at: np.ndarray, apart: int) -> np.ndarray:
+            same = (levels[at] == levels[at - apart]) & (trees[at] == trees[at - apart])[:, None]
+            return np.cumprod(same, axis=1).sum(axis=1)
+
+        least = np.full(len(rows), SHORTEST_PREFIX)
+        far = np.arange(max(new, NEIGHBOURS), len(rows))
+        least[far] = np.maximum(least[far], shared(far, NEIGHBOURS) + 1)
         for apart in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-            first = max(new, apart)
-            near = (prefix[first:] == prefix[first - apart : -apart]) & (trees[first:] == trees[first - apart : -apart])
-            at = np.flatnonzero(near) + first
+            at = np.arange(max(new, apart), len(rows))
+            at = at[shared(at, apart) >= (least[at] if apart > 1 else SHORTEST_PREFIX)]
             if len(at):
                 a, b = ids[at - apart], ids[at]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
