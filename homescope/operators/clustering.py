@@ -32,6 +32,9 @@ KEY = "dataset_id"
 CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condition"]
 
 
+#: Squared shift of standardized centres below which only rounding moves them.
+SETTLED = 1e-20
+
 def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tuple[DataFrame, DataFrame]:
     """(rows, scaling): standardized feature rows and per-dataset feature scaling.
 
@@ -165,22 +168,29 @@ def fit(rows: DataFrame, k: int = 4, starts: int = 10, seed: int = 42, max_iter:
     costs = {}
     it = 0
     for it in range(1, max_iter + 1):
-        agg = lloyd_step(rows, centres, dims).toPandas()
-        shift = 0.0
-        costs = {}
-        for (ds, s, j), grp in agg.groupby([KEY, "start", "cluster"]):
-            new = np.asarray(grp["sum"].iloc[0]) / grp["n"].iloc[0]
-            old = centres[int(ds)][int(s), int(j)]
-            shift = max(shift, float(np.nansum((new - old) ** 2)))
-            centres[int(ds)][int(s), int(j)] = new
-            costs[(int(ds), int(s))] = costs.get((int(ds), int(s)), 0.0) + float(grp["cost"].iloc[0])
+        shift, costs = _move(centres, lloyd_step(rows, centres, dims).toPandas())
         if shift < tol:
             break
     best = {}
     for ds, c in centres.items():
         s_best = min(range(c.shape[0]), key=lambda s: (costs.get((ds, s), np.inf), s))
-        best[ds] = c[s_best]
-    return best, it
+        best[ds] = c[s_best][None]
+    # The first passes only choose a start; its centres move on until no listing changes cluster.
+    while _move(best, lloyd_step(rows, best, dims).toPandas())[0] > SETTLED:
+        it += 1
+    return {ds: c[0] for ds, c in best.items()}, it
+
+
+def _move(centres: dict, agg: pd.DataFrame) -> tuple[float, dict]:
+    """Put centres at their clusters' means; the largest squared shift and the cost of each start."""
+    shift, costs = 0.0, {}
+    for (ds, s, j), grp in agg.groupby([KEY, "start", "cluster"]):
+        new = np.asarray(grp["sum"].iloc[0]) / grp["n"].iloc[0]
+        old = centres[int(ds)][int(s), int(j)]
+        shift = max(shift, float(np.nansum((new - old) ** 2)))
+        centres[int(ds)][int(s), int(j)] = new
+        costs[(int(ds), int(s))] = costs.get((int(ds), int(s)), 0.0) + float(grp["cost"].iloc[0])
+    return shift, costs
 
 
 def assign(rows: DataFrame, best: dict) -> DataFrame:

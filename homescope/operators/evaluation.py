@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from homescope.functions.columns import fixed0, round_even
 from homescope.functions.quantiles import exact_quantiles
+from homescope.session import sized
 
 RUN = "run_id"
 LOG_COLUMNS = ["run_id", "row_id", "split", "task", "actual", "predicted", "score"]
@@ -181,7 +182,7 @@ def residuals(log: DataFrame) -> DataFrame:
         F.least(F.min("actual"), F.min("predicted")).alias("line_min"),
         F.greatest(F.max("actual"), F.max("predicted")).alias("line_max"),
     )
-    return res.join(ends, RUN).select(RUN, "row_id", "actual", "predicted", "residual", "line_min", "line_max")
+    return res.join(sized(ends), RUN).select(RUN, "row_id", "actual", "predicted", "residual", "line_min", "line_max")
 
 
 def error_histogram(log: DataFrame, bins: int = 12) -> DataFrame:
@@ -201,7 +202,7 @@ def error_histogram(log: DataFrame, bins: int = 12) -> DataFrame:
         .when((guess < bins - 1) & (F.col("_hi") > F.col("_lo")) & (F.col("residual") >= lower(guess + 1)), guess + 1)
         .otherwise(guess)
     )
-    counted = res.join(stats, RUN).select(RUN, b.cast("int").alias("bin"), "_lo", "_hi").groupBy(
+    counted = res.join(sized(stats), RUN).select(RUN, b.cast("int").alias("bin"), "_lo", "_hi").groupBy(
         RUN, "bin", "_lo", "_hi"
     ).agg(F.count(F.lit(1)).alias("count"))
     return counted.select(
@@ -226,7 +227,7 @@ def _standardized():
 
 def residual_diagnostics(log: DataFrame) -> DataFrame:
     stats = residual_stats(log).where(F.col("n") >= 2)
-    res = test_residuals(log).join(stats.select(RUN, "mean_residual", "std_residual"), RUN)
+    res = test_residuals(log).join(sized(stats.select(RUN, "mean_residual", "std_residual")), RUN)
     outliers = res.where((F.col("std_residual") > 0) & (F.abs(_standardized()) > 3)).groupBy(RUN).agg(
         F.count(F.lit(1)).alias("n_outliers")
     )
@@ -244,7 +245,7 @@ def residual_diagnostics(log: DataFrame) -> DataFrame:
 
 def residual_outliers(log: DataFrame, z: float = 3.0) -> DataFrame:
     stats = residual_stats(log).select(RUN, "mean_residual", "std_residual")
-    res = test_residuals(log).join(stats, RUN).where(F.col("std_residual") > 0)
+    res = test_residuals(log).join(sized(stats), RUN).where(F.col("std_residual") > 0)
     return res.withColumn("standardized", _standardized()).where(F.abs("standardized") > z).select(
         RUN, "row_id", "residual", "standardized", "actual", "predicted"
     )

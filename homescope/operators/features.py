@@ -18,6 +18,7 @@ from homescope.functions.columns import finite, float_text, is_finite, seeded_ha
 from homescope.functions.quantiles import exact_quantiles
 from homescope.functions.ranks import rank_slice
 from homescope.operators.profile import data_columns, missing
+from homescope.session import sized
 
 KEY = "dataset_id"
 NULL_TEXT = "[NULL]"
@@ -128,7 +129,7 @@ def min_max_scale(listings: DataFrame, columns: Sequence[str] = SCALE_COLUMNS) -
             .otherwise((v - lo) / (hi - lo))
             .alias(c)
         )
-    return listings.select("row_id", KEY, *columns).join(stats, KEY, "left").select("row_id", *out)
+    return listings.select("row_id", KEY, *columns).join(sized(stats), KEY, "left").select("row_id", *out)
 
 
 def iqr_outlier_flags(listings: DataFrame, columns: Sequence[str] = ("price", "area"), k: float = 1.5) -> DataFrame:
@@ -152,7 +153,7 @@ def iqr_outlier_flags(listings: DataFrame, columns: Sequence[str] = ("price", "a
             .otherwise(F.coalesce((v < q1 - k * iqr) | (v > q3 + k * iqr), F.lit(False)))
             .alias(f"{c}_outlier")
         )
-    return listings.select("row_id", KEY, *columns).join(wide, KEY, "left").select("row_id", *flags)
+    return listings.select("row_id", KEY, *columns).join(sized(wide), KEY, "left").select("row_id", *flags)
 
 
 IMPUTE_COLUMNS = ["area", "rooms", "baths", "year_built", "zone_id", "condition"]
@@ -169,7 +170,7 @@ def category_mode(listings: DataFrame, category: str = "category") -> DataFrame:
 def impute_features(listings: DataFrame, columns: Sequence[str] = IMPUTE_COLUMNS, category: str = "category") -> DataFrame:
     means = listings.groupBy(KEY).agg(*[F.avg(finite(c)).alias(f"{c}__m") for c in columns])
     mode = category_mode(listings, category)
-    base = listings.select("row_id", KEY, *columns, category).join(means, KEY, "left").join(mode, KEY, "left")
+    base = listings.select("row_id", KEY, *columns, category).join(sized(means), KEY, "left").join(sized(mode), KEY, "left")
     return base.select(
         "row_id",
         *[F.coalesce(finite(c), F.col(f"{c}__m"), F.lit(0.0)).alias(c) for c in columns],
@@ -217,7 +218,7 @@ def standardize_features(listings: DataFrame, columns: Sequence[str] = STANDARDI
         m, s = F.col(f"{c}__m"), F.col(f"{c}__s")
         v = finite(c)
         out.append(F.when(s == 0, v - m).otherwise((v - m) / s).alias(c))
-    return listings.select("row_id", KEY, *columns).join(stats, KEY, "left").select("row_id", *out)
+    return listings.select("row_id", KEY, *columns).join(sized(stats), KEY, "left").select("row_id", *out)
 
 
 TASK_CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condition", "category", "garage", "pool"]

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from homescope.functions.columns import finite, fixed0, is_finite, pearson, round_even
 from homescope.functions.quantiles import exact_quantiles
 from homescope.schema import LISTING_DATA_COLUMNS, NUMERIC_CANDIDATES
+from homescope.session import sized
 
 KEY = "dataset_id"
 
@@ -216,7 +217,7 @@ def histogram(
         .otherwise(guess)
     )
     counted = (
-        v.join(stats, keys)
+        v.join(sized(stats), keys)
         .select(*keys, b.cast("int").alias("bin"))
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -468,7 +469,7 @@ def approx_price_quantiles(listings: DataFrame, price: str = "price", accuracy:
     )
 
 
-def approx_distinct_profile(listings: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_profile(listings: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02) -> DataFrame:
     """Per dataset and data column: HyperLogLog++ distinct count of non-null, non-NaN values."""
     cols = data_columns(listings, columns)
     stats = listings.groupBy(KEY).agg(

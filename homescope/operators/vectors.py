@@ -70,7 +70,7 @@ def gallery_integrity(gallery: DataFrame, length: int = VECTOR_LENGTH, tol: floa
 def stored_vectors(gallery: DataFrame) -> DataFrame:
     """Per key, the vector of its lowest vector_id."""
     return gallery.where(F.col("user_key").isNotNull()).groupBy("user_key").agg(
-        F.min_by("vector", "vector_id").alias("_stored")
+        F.min_by("vector", "vector_id").alias("_stored"), F.lit(True).alias("_known")
     )
 
 
@@ -82,7 +82,7 @@ def login_outcomes(captures: DataFrame, gallery: DataFrame, threshold: float = M
     dist = F.sqrt(
         F.aggregate(F.zip_with(probe, stored, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
     )
-    unknown = F.col("user_key").isNull() | stored.isNull()
+    unknown = F.col("_known").isNull()
     bad_stored = invalid_vector(stored) | (F.size(stored) != F.size(probe))
     with_d = joined.withColumn(
         "distance", F.when(~unknown & ~invalid_vector(probe) & ~bad_stored, dist)
@@ -94,7 +94,7 @@ def login_outcomes(captures: DataFrame, gallery: DataFrame, threshold: float = M
         .when(F.col("distance") < threshold, "match")
         .otherwise("no_match")
     )
-    return with_d.withColumn("outcome", outcome).drop("_stored")
+    return with_d.withColumn("outcome", outcome).drop("_stored", "_known")
 
 
 def face_login_check(captures: DataFrame, gallery: DataFrame) -> DataFrame:

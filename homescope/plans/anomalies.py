@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.operators import isolation
-from homescope.plans.cache import fitted
 from homescope.sources.tables import listings
 
 
@@ -14,7 +13,7 @@ def price_anomaly_scores(spark: SparkSession, root: str, seed: int = 42) -> Data
 
 
 def _scores(spark: SparkSession, root: str, seed: int) -> DataFrame:
-    return fitted(spark, ("isolation", root, seed), lambda: isolation.anomaly_scores(listings(spark, root), seed=seed))
+    return isolation.anomaly_scores(listings(spark, root), seed=seed)
 
 
 def _scored(spark: SparkSession, root: str, seed: int):

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.operators import clustering
-from homescope.plans.cache import fitted
 from homescope.sources.tables import listings
 
 
 def _model(spark: SparkSession, root: str, k: int, seed: int):
-    return fitted(spark, ("kmeans", root, k, seed), lambda: clustering.cluster_model(listings(spark, root), k, seed=seed))
+    return clustering.cluster_model(listings(spark, root), k, seed=seed)
 
 
 def cluster_assign(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:

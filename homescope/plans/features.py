@@ -17,7 +17,7 @@ def search_listings(spark: SparkSession, root: str, dataset_id: int = DEFAULT_DA
     return features.search_rows(listings(spark, root), dataset_id, text)
 
 
-def preview_page(spark: SparkSession, root: str, dataset_id: int = DEFAULT_DATASET, page: int = 2, size: int = 20) -> DataFrame:
+def preview_page(spark: SparkSession, root: str, dataset_id: int = DEFAULT_DATASET, page: int = 1, size: int = 20) -> DataFrame:
     return features.preview_page(listings(spark, root), dataset_id, page, size)
 
 

@@ -52,6 +52,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def sized(df):
+    """A small table, such as statistics per dataset, written out and read again.
+
+    Spark then knows its true size before it plans a join: a small one is sent to the tasks of
+    the large side, which stays where it is; a large one is joined by a shuffle as usual.
+    """
+    path = new_work_path(df.sparkSession, "statistics")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df):
     """``df`` over at least as many partitions as the cluster has cores.
 
