@@ -163,7 +163,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     kinds = {"record_type": "string", "record_id": "string", "refers_to": "string", "url": "string", "payload_digest": "string", "payload_bytes": "long", "payload": "binary"}
     schema = pa.schema([(k, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[v]) for k, v in kinds.items()])
     ranges = archives.where("bytes > 0").withColumn("start", F.explode(F.expr(f"sequence(0L, bytes - 1, {RANGE_BYTES}L)")))
-    return ranges.repartition("path", "start").mapInArrow(read, ", ".join(f"{k} {v}" for k, v in kinds.items()))
+    # A number of its own keeps Spark from joining these light rows, whose reading is heavy, in one task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, ", ".join(f"{k} {v}" for k, v in kinds.items()))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
