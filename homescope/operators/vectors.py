@@ -8,7 +8,7 @@ under the same key: an equi-join on the key, not a nearest-neighbour search.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homescope.functions.columns import is_finite
@@ -135,12 +135,11 @@ def face_enroll_merge(captures: DataFrame, gallery: DataFrame) -> DataFrame:
 def new_gallery_rows(captures: DataFrame, gallery: DataFrame) -> DataFrame:
     """Gallery rows to append for the enrolled captures: normalized vectors with new ids.
 
-    New ids continue after the gallery's largest id, in capture_id order; the
-    ordering runs over the enrolled captures only.
+    New ids lie above the gallery's largest id and may leave gaps, so no task has to number all of them.
     """
-    enrolled = enrolment_outcomes(captures, gallery).where(F.col("outcome") == "enrolled")
+    enrolled = enrolment_outcomes(captures, gallery).where(F.col("outcome") == "enrolled").dropDuplicates(["user_key"])
     top = gallery.agg(F.coalesce(F.max("vector_id"), F.lit(0)).alias("_top"))
-    ranked = enrolled.crossJoin(top).withColumn("_i", F.row_number().over(Window.orderBy("capture_id")))
+    ranked = enrolled.crossJoin(top).withColumn("_i", F.monotonically_increasing_id() + 1)
     normed = l2_normalize(ranked, "vector")
     return normed.select(
         (F.col("_top") + F.col("_i")).cast("bigint").alias("vector_id"),

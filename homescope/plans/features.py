@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.operators import features
-from homescope.sources.tables import listings
+from homescope.sources.cleaned import write_cleaned
+from homescope.sources.tables import listings, read_table
 
 DEFAULT_DATASET = 7
 
@@ -63,6 +64,6 @@ def train_test_split(
     return features.train_test_split(listings(spark, root), dataset_id, test_share, seed)
 
 
-def clean_datasets(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaning report per dataset; ``homescope.sources.cleaned.write_cleaned`` also writes the copies."""
-    return features.clean_report(listings(spark, root))[1]
+def clean_datasets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The cleaning report per dataset. The cleaned copies and their registry rows are added to ``store``."""
+    return write_cleaned(listings(spark, root), read_table(spark, root, "datasets"), store).drop("new_dataset_id")

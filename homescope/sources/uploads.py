@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homescope.session import new_work_path
+from homescope.sources.tables import append_new
 
 # Header names a file may use, in Spanish and English, and the listing column each means.
 HEADER_NAMES = {
@@ -106,24 +107,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parse_uploads(lines).where(F.col("reason").isNotNull()).select("dataset_id", "line_no", "text", "reason")
 
 
-def ingest(lines: DataFrame, out_root: str | None = None) -> str:
-    """Write accepted rows to ``<out>/listings`` and rejected lines to ``<out>/quarantine``.
+def ingest(lines: DataFrame, store: str | None = None) -> DataFrame:
+    """Append accepted rows to ``<store>/listings`` and rejected lines to ``<store>/quarantine``.
 
-    Both tables are partitioned by dataset_id and written with dynamic
-    partition overwrite, so ingesting a file again (say after a failure)
-    replaces its rows instead of adding them twice. A header-only file writes
-    nothing and raises nothing.
+    Returns the listing store. Files (one per dataset_id) that a table already holds are not
+    written to it again, so a restart after a failure completes the work. A header-only file
+    writes nothing and raises nothing. Without ``store`` a new one is started.
     """
-    spark = lines.sparkSession
-    out = out_root or new_work_path(spark, "ingest")
-    parsed = parse_uploads(lines)
-    accepted = parsed.where(F.col("reason").isNull()).select(*OUTPUT)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("dataset_id", "line_no", "text", "reason")
-    for frame, name in ((accepted, "listings"), (rejected, "quarantine")):
-        (
-            frame.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dataset_id")
-            .parquet(f"{out}/{name}")
-        )
-    return out
+    store = store or new_work_path(lines.sparkSession, "ingest")
+    append_new(quarantine(lines), f"{store}/quarantine", "dataset_id")
+    return append_new(ingest_uploads(lines), f"{store}/listings", "dataset_id")

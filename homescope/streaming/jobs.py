@@ -1,11 +1,10 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job reads a stored table as a file stream, keeps its running state in
-Spark's state store, and writes every micro-batch with ``foreachBatch`` to a
-folder named by the batch id. A restarted query re-runs an unfinished batch
-into the same folder (overwriting it), and the checkpoint records which
-batches are done, so no row is lost or counted twice. The final result is the
-newest version of every key across the written batches.
+Spark's state store, and appends every micro-batch with ``foreachBatch`` to a
+table, marked with the batch id. The checkpoint records which batches are done.
+A restarted query may append an unfinished batch again; the final result is one
+row of the newest batch for every key, so no row is lost or counted twice.
 
 ``run`` drains what is available (``availableNow``) and returns that result;
 in production the same queries run with a processing-time trigger.
@@ -23,28 +22,28 @@ from homescope.operators.runs import utc_time
 from homescope.operators.vectors import login_outcomes
 from homescope.schema import LISTING_DATA_COLUMNS
 from homescope.session import new_work_path
+from homescope.sources.tables import read_table
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stored table as a file stream (schema taken from the stored files)."""
-    folder = root.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stored table, one file or a folder of them, as a file stream with the schema of its files."""
+    schema = read_table(spark, root, name).schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(folder)
+        # As a pattern, the path may also name a single file.
+        .parquet(f"{root.rstrip('/')}/{{{name}}}.parquet")
     )
 
 
 def run(stream: DataFrame, name: str, keys: Sequence[str], mode: str = "update", work: str | None = None) -> DataFrame:
-    """Drain ``stream`` into per-batch folders and return the latest row per key."""
+    """Drain ``stream`` into a table and return the latest row per key."""
     spark = stream.sparkSession
     work = work or new_work_path(spark, f"streams/{name}")
     table = f"{work}/table"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/b={batch_id}")
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(table)
 
     query = (
         stream.writeStream.queryName(f"{name}_{work.rsplit('/', 1)[-1]}")
@@ -62,7 +61,7 @@ def latest(written: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the newest batch for every key (a key appears once per batch at most)."""
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy(F.desc("_batch"))
-    return written.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_batch", "b")
+    return written.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "_batch")
 
 
 def utc_day(ts, spark: SparkSession):
