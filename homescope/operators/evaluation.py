@@ -4,8 +4,8 @@ Input rows: ``run_id, row_id, split, task, actual, predicted, score``. Retried
 writes repeat rows, so each job first keeps one copy of every row. One run may
 hold a large share of the log; every per-run statistic is therefore a
 partial/final aggregate (or a stats join), never a window over a run's rows.
-The ROC jobs aggregate to one row per distinct score first, so their running
-sums see a table bounded by the number of distinct scores.
+The ROC jobs aggregate to one row per distinct score first and cut each run's
+scores into ranges, whose running sums are taken apart and joined up.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from homescope.functions.columns import fixed0, round_even
 from homescope.functions.quantiles import exact_quantiles
+from homescope.functions.ranks import in_buckets, running_totals
 from homescope.session import sized
 
 RUN = "run_id"
@@ -123,26 +124,31 @@ def score_counts(log: DataFrame) -> DataFrame:
     return per.join(totals.where((F.col("P") > 0) & (F.col("N") > 0)), RUN)
 
 
-def _cumulative(per: DataFrame) -> DataFrame:
+def _cumulative(per: DataFrame, buckets: int | None = None) -> DataFrame:
     """Running counts of scores at or above each distinct score (highest first)."""
-    w = Window.partitionBy(RUN).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return per.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
+    return running_totals(in_buckets(per, [RUN], "score", buckets), [RUN], "score", {"tp": "pos", "fp": "neg"})
 
 
-def roc_curve(log: DataFrame) -> DataFrame:
-    cum = _cumulative(score_counts(log))
-    order = Window.partitionBy(RUN).orderBy(F.desc("score"))
-    cum = cum.withColumn("_i", F.row_number().over(order))
-    prev_fp, prev_tp = F.lag("fp").over(order), F.lag("tp").over(order)
-    next_fp, next_tp = F.lead("fp").over(order), F.lead("tp").over(order)
-    interior = prev_fp.isNotNull() & next_fp.isNotNull()
-    collinear = (
-        interior
-        & ((next_fp - 2 * F.col("fp") + prev_fp) == 0)
-        & ((next_tp - 2 * F.col("tp") + prev_tp) == 0)
+def roc_curve(log: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Points of each run's ROC curve; those on a straight line between their neighbours are left out.
+
+    A threshold is on such a line when it and the next lower one add equally many positives and
+    negatives. The first and the last threshold stay.
+    """
+    cum = _cumulative(score_counts(log), buckets)
+    step = F.struct("pos", "neg")
+    across = Window.partitionBy(RUN).orderBy(F.desc("_b"))
+    heads = cum.groupBy(RUN, "_b").agg(F.max_by(step, "score").alias("head"))
+    heads = heads.select(RUN, "_b", F.lead("head").over(across).alias("next_head"), (F.row_number().over(across) == 1).alias("top"))
+    within = Window.partitionBy(RUN, "_b").orderBy(F.desc("score"))
+    steps = cum.join(heads, [RUN, "_b"]).withColumns(
+        {
+            "following": F.coalesce(F.lead(step).over(within), "next_head"),
+            "first": F.col("top") & (F.row_number().over(within) == 1),
+        }
     )
-    kept = cum.withColumn("_drop", collinear).where(~F.col("_drop"))
-    kept = kept.withColumn("point", F.row_number().over(Window.partitionBy(RUN).orderBy(F.desc("score"))))
+    kept = steps.where(F.col("first") | F.col("following").isNull() | (F.col("following") != step))
+    kept = running_totals(kept.withColumn("one", F.lit(1)), [RUN], "score", {"point": "one"})
     origin = kept.select(RUN, "P", "N").distinct().select(
         RUN, "P", "N", F.lit(0).alias("point"), F.lit(None).cast("double").alias("score"),
         F.lit(0).cast("bigint").alias("fp"), F.lit(0).cast("bigint").alias("tp"),
