@@ -21,7 +21,7 @@ from homescope.llm.words import slices
 WIDTH = 512
 TRAINING_DOCUMENTS = 40_000
 BLANK = 32
-GRAMS_AT_ONCE = 4_096
+GRAMS_AT_ONCE = 1_024
 
 _alphabet: list[np.ndarray] = []
 _letters: dict[int, np.ndarray] = {}
