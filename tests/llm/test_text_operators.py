@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from homescope.llm import bpe, chat, fingerprints, language, mixing, near_duplicates, passages, scoring, vector_duplicates, warc
 from homescope.llm.components import connected_components
 
@@ -188,3 +189,15 @@ def test_empty_tables(spark):
     assert scoring.score_documents(empty, F.lit(True), parts=2).count() == 0
     assert language.language_vectors(empty) == {}
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_documents_that_share_an_id_or_have_none_stay_once(spark):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (2, prose(3, 60)), (None, prose(4, 60)), (None, prose(4, 60)), (None, prose(5, 60)), (3, prose(6, 60))]
+    docs = spark.createDataFrame([(i, t, "aa", "s", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    want = sorted({t for _, t in texts})
+    assert sorted(r["text"] for r in passages.drop_passages(docs).collect() if r["text"] in want) == want
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == want
+    assert sorted(r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, kept, "").collect()) == want
+    mixed = corpus_pipeline.mix_sources(spark, kept, "").groupBy("text").count().collect()
+    assert sorted(r["text"] for r in mixed) == want and all(r["count"] <= mixing.MOST_COPIES for r in mixed)
