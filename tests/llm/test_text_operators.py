@@ -201,3 +201,10 @@ def test_documents_that_share_an_id_or_have_none_stay_once(spark):
     assert sorted(r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, kept, "").collect()) == want
     mixed = corpus_pipeline.mix_sources(spark, kept, "").groupBy("text").count().collect()
     assert sorted(r["text"] for r in mixed) == want and all(r["count"] <= mixing.MOST_COPIES for r in mixed)
+
+
+def test_near_duplicates_within_a_crowd_of_similar_texts_find_each_other(spark):
+    common = prose(1, 800)
+    texts = [(i, f"{common} {prose(2 + i // 2, 60)} {prose(5000 + i, 40)}") for i in range(600)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in texts}
