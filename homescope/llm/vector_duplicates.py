@@ -1,9 +1,11 @@
-"""Near-duplicate vectors by a forest of random-projection trees.
+"""Near-duplicate vectors by a tree of projections that parts no linked pair.
 
-Each tree splits the vectors of a label again and again at the median of a random projection
-until its leaves are small. Vectors close to a split go to both sides, so that neighbours
-rarely part. All vectors of a leaf are compared with each other by exact cosine; a pair that
-meets in several leaves counts in the first one only.
+The vectors of a label are split again and again along the direction that separates them best.
+Vectors close to a split go to both sides. The margin follows from the threshold: of two linked
+vectors on different sides, one is always near enough to the split to join the other. Where
+most vectors lie that close, splitting ends, however large the leaf is. All vectors of a leaf are
+compared with each other by exact cosine; a pair that meets in several leaves counts in the
+first one only. So every link is found.
 
 The splits are fitted on a bounded sample; every vector is sorted into leaves and compared.
 Large leaves are dealt out as pairs of blocks, so no task holds a whole crowd, and a crowd's
@@ -23,43 +25,56 @@ from pyspark.sql import functions as F
 from homescope.llm.components import connected_components
 from homescope.session import cut_lineage
 
-TREES = 8
 SAMPLE = 20_000
 LEAF = 1_000
 SMALLEST_SAMPLED_LEAF = 16
-SPILL = 0.12
+DIRECTIONS = 64
+WORTHWHILE = 0.9
 BLOCK = 2_048
 
 
-def _grow(sample: np.ndarray, rows: float, rng: np.random.Generator, tree: dict, node: int) -> None:
-    """Splits below ``node``: direction, median and the margin within which vectors go both ways."""
-    if rows <= LEAF or len(sample) < 2 * SMALLEST_SAMPLED_LEAF:
+def _grow(sample: np.ndarray, rows: float, margin: float, rng: np.random.Generator, tree: dict, node: int) -> None:
+    """Splits below ``node``: direction, cut and the two nodes that follow. Of directions between
+    two vectors the one with the fewest comparisons after the split is taken, if it saves any."""
+    n = len(sample)
+    if rows <= LEAF or n < 2 * SMALLEST_SAMPLED_LEAF:
         return
-    direction = rng.standard_normal(sample.shape[1])
-    along = sample @ (direction / np.linalg.norm(direction))
-    cut, margin = float(np.median(along)), SPILL * float(along.std())
-    left, right = sample[along <= cut], sample[along > cut]
-    if not len(right):
+    ends = rng.integers(0, n, (2, DIRECTIONS))
+    directions = sample[ends[0]] - sample[ends[1]]
+    lengths = np.linalg.norm(directions, axis=1)
+    fewest, chosen = WORTHWHILE, None
+    for direction in directions[lengths > 1e-9] / lengths[lengths > 1e-9, None]:
+        along = np.sort(sample @ direction)
+        cuts = along[np.linspace(0.1 * n, 0.9 * n, 33).astype(int)]
+        left = np.searchsorted(along, cuts + margin, "right") / n
+        right = 1 - np.searchsorted(along, cuts - margin, "right") / n
+        compared = left**2 + right**2
+        at = compared.argmin()
+        if compared[at] < fewest:
+            fewest, chosen = compared[at], (direction, float(cuts[at]))
+    if chosen is None:
         return
-    tree[node] = (direction / np.linalg.norm(direction), cut, margin)
-    _grow(left, rows / 2, rng, tree, 2 * node)
-    _grow(right, rows / 2, rng, tree, 2 * node + 1)
+    direction, cut = chosen
+    below = 2 * len(tree) + 2
+    tree[node] = (direction, cut, below, below + 1)
+    along = sample @ direction
+    for child, part in ((below, sample[along <= cut + margin]), (below + 1, sample[along > cut - margin])):
+        _grow(part, rows * len(part) / n, margin, rng, tree, child)
 
 
-def _leaves(trees: list[dict], vectors: np.ndarray) -> list[list[int]]:
-    """For each vector the leaves that hold it, tree by tree; a leaf is tree << 32 | node."""
+def _leaves(tree: dict, margin: float, vectors: np.ndarray) -> list[list[int]]:
+    """For each vector the leaves that hold it."""
     found: list[list[int]] = [[] for _ in vectors]
-    for t, tree in enumerate(trees):
-        open_nodes = [(1, np.arange(len(vectors)))]
-        while open_nodes:
-            node, rows = open_nodes.pop()
-            if node not in tree:
-                for r in rows.tolist():
-                    found[r].append(t << 32 | node)
-            elif len(rows):
-                direction, cut, margin = tree[node]
-                along = vectors[rows] @ direction
-                open_nodes += [(2 * node, rows[along <= cut + margin]), (2 * node + 1, rows[along > cut - margin])]
+    open_nodes = [(1, np.arange(len(vectors)))]
+    while open_nodes:
+        node, rows = open_nodes.pop()
+        if node not in tree:
+            for r in rows.tolist():
+                found[r].append(node)
+        elif len(rows):
+            direction, cut, left, right = tree[node]
+            along = vectors[rows] @ direction
+            open_nodes += [(left, rows[along <= cut + margin]), (right, rows[along > cut - margin])]
     return [sorted(f) for f in found]
 
 
@@ -146,22 +161,23 @@ def near_duplicate_vectors(
     share = min(1.0, SAMPLE / max(1, sum(sizes.values())))
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = classes.where(chosen).select("id", "group", "scaled").toPandas().sort_values("id") if sizes else pd.DataFrame({"group": []})
-    forest: dict[tuple, list[dict]] = {}
+    # Half the distance of two unit vectors whose cosine is the threshold, and room for rounding.
+    margin = max(0.0, 2 - 2 * threshold) ** 0.5 / 2 + 1e-6
+    trees: dict[tuple, dict] = {}
     for key, part in sample.groupby(sample["group"].map(tuple)) if len(sample) else []:
         if key in sizes:
             points = np.stack(part["scaled"].to_list())
             points /= np.linalg.norm(points, axis=1, keepdims=True)
-            forest[key] = [{} for _ in range(TREES)]
-            for t, tree in enumerate(forest[key]):
-                _grow(points, sizes[key], np.random.default_rng(t), tree, 1)
+            trees[key] = {}
+            _grow(points, sizes[key], margin, np.random.default_rng(0), trees[key], 1)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [(g["label"], g["width"]) for g in batch["group"].to_pylist()]
             leaves: list[list[int]] = [[1]] * len(keys)
-            for key in {k for k in keys if k in forest}:
+            for key in {k for k in keys if k in trees}:
                 at = [i for i, k in enumerate(keys) if k == key]
-                for i, own in zip(at, _leaves(forest[key], _matrix(batch["scaled"].take(pa.array(at)), key[1]))):
+                for i, own in zip(at, _leaves(trees[key], margin, _matrix(batch["scaled"].take(pa.array(at)), key[1]))):
                     leaves[i] = own
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "copies", "group", "scaled")), pa.array(leaves, pa.list_(pa.int64()))], ["id", "copies", "group", "vector", "leaves"])
 

@@ -208,3 +208,13 @@ def test_near_duplicates_within_a_crowd_of_similar_texts_find_each_other(spark):
     texts = [(i, f"{common} {prose(2 + i // 2, 60)} {prose(5000 + i, 40)}") for i in range(600)]
     got = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), 3, 85).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in texts}
+
+
+def test_all_links_of_a_tight_family_are_found(spark):
+    rng = np.random.default_rng(1)
+    x = rng.standard_normal(32) + 0.14 * rng.standard_normal((6000, 32))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.98).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    assert want.sum() > 0 and got == dict(enumerate(want.tolist()))
