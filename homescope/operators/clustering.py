@@ -91,17 +91,15 @@ def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tup
 
 
 def initial_centres(rows: DataFrame, k: int, starts: int, seed: int) -> pd.DataFrame:
-    """k distinct points per dataset and start, those with the smallest seeded hash."""
-    sizes = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    per_start = rows.join(sizes, KEY).select(
-        KEY, "x", "_n", "row_id", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start")
-    )
+    """k distinct points per dataset and start, those with the smallest seeded hash; all points of
+    a dataset that has fewer."""
+    points = rows.groupBy(KEY, "x").agg(F.min("row_id").alias("row_id"))
+    per_start = points.select(KEY, "x", "row_id", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
     u = unit_hash(seed, F.concat_ws(":", F.col("start").cast("string"), F.col("row_id").cast("string")))
-    pool = per_start.withColumn("_u", u).where(F.col("_u") < F.lit(40.0 * k) / F.col("_n"))
-    distinct = pool.groupBy(KEY, "start", "x").agg(F.min("_u").alias("_u"))
-    w = Window.partitionBy(KEY, "start").orderBy("_u")
-    picked = distinct.withColumn("cluster", F.row_number().over(w) - 1).where(F.col("cluster") < k)
-    return picked.select(KEY, "start", "cluster", "x").toPandas()
+    w = Window.partitionBy(KEY, "start").orderBy("_u", "row_id")
+    # Spark keeps only the first k of each partition before it brings a dataset's points together.
+    picked = per_start.withColumn("_u", u).withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
+    return picked.select(KEY, "start", (F.col("cluster") - 1).alias("cluster"), "x").toPandas()
 
 
 def _centre_arrays(centres: pd.DataFrame, starts: int, k: int, dims: int) -> dict:

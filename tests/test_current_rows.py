@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from homescope.operators import market, vectors
+from homescope.operators import clustering, market, vectors
 from homescope.plans import anomalies, clusters
 from homescope.sources.tables import listings
 
@@ -41,3 +41,9 @@ def test_statistics_join_leaves_listings_where_they_are(spark, data_root):
     scored = market.investment_score(listings(spark, os.path.join(data_root, "sf0.01")))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(dataset_id" not in plan
+
+
+def test_clusters_start_from_different_points_where_most_rows_repeat(spark):
+    rows = [(i, 1, [0.0, 0.0]) for i in range(5000)] + [(5000 + i, 1, [float(i), 1.0]) for i in range(3)]
+    centres = clustering.initial_centres(spark.createDataFrame(rows, "row_id long, dataset_id long, x array<double>"), 4, 5, 42)
+    assert len(centres) == 20 and len({(s, tuple(x)) for s, x in zip(centres["start"], centres["x"])}) == 20
