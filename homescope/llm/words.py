@@ -55,14 +55,14 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]
         start = stop
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All words of a slice of texts: ``hashes``, byte ``starts`` and ``ends`` within the
     joined bytes, and ``bounds`` so that text i has the words bounds[i] to bounds[i + 1]. A
-    null text has none."""
+    null text has none. ``between`` says of every byte whether it separates words; a line feed does."""
     parts = [b"" if t is None else t for t in texts.cast(pa.large_binary()).to_pylist()]
     joined = np.frombuffer(b"\n".join(parts) + b"\n", np.uint8)
     text_ends = np.cumsum([len(p) + 1 for p in parts])
-    space = _SPACE[joined]
+    space = between[joined]
     edges = np.flatnonzero(np.diff(np.concatenate(([True], space))))
     starts, ends = edges[0::2], edges[1::2]
     sums = np.zeros(len(joined) + 1, np.uint64)
