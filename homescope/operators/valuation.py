@@ -202,13 +202,18 @@ def appraise(predicted: DataFrame, listings: DataFrame, r2: float | None, as_of_
     ``predicted``: row_id, predicted. ``r2`` is the model's test R² (0.8 when unknown).
     """
     rows = predicted.join(listings.select("row_id", "year_built", "zone_id"), "row_id")
+    return appraised(rows, "row_id", F.lit(0.8 if r2 is None else float(r2)), as_of_year)
+
+
+def appraised(rows: DataFrame, key: str, r2: Column, as_of_year: int = 2025) -> DataFrame:
+    """``key`` and the valuation figures of rows with ``predicted``, ``year_built`` and ``zone_id``."""
     r = with_rates(rows, price="predicted", as_of_year=as_of_year)
     y = yield_columns(F.col("_P"))
     risk, _, _ = risk_columns()
     demand, _, _, _ = demand_columns(F.col("_P"))
-    trend, _, confidence = outlook_columns(0.8 if r2 is None else r2)
+    trend, _, confidence = outlook_columns(r2)
     return r.select(
-        "row_id",
+        key,
         "predicted",
         "growth_pct",
         round_even(projected_value(10), 2).alias("value_10y"),
