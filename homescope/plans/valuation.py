@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homescope.operators import valuation
-from homescope.sources.tables import listings
+from homescope.operators import comparables, valuation
+from homescope.sources.tables import listings, read_table
 
 
 def market_rates(spark: SparkSession, root: str, as_of_year: int = 2025) -> DataFrame:
@@ -38,3 +38,7 @@ def price_outlook(spark: SparkSession, root: str, r2: float = 0.8, as_of_year: i
 
 def portfolio_valuation(spark: SparkSession, root: str, as_of_year: int = 2025) -> DataFrame:
     return valuation.portfolio_valuation(listings(spark, root), as_of_year)
+
+
+def comparable_listings(spark: SparkSession, root: str) -> DataFrame:
+    return comparables.comparable_listings(read_table(spark, root, "appraisal_requests"), listings(spark, root))
