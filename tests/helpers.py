@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -31,7 +32,17 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).fetchdf()
 
 
+def _nested(value):
+    """Arrays and structs as lists and tuples of plain values, whichever library made them."""
+    if isinstance(value, dict):
+        return tuple(_nested(v) for v in value.values())
+    if isinstance(value, tuple):
+        return tuple(map(_nested, value))
+    return [_nested(v) for v in value] if isinstance(value, (list, np.ndarray)) else value
+
+
 def _same(a, b, rel, abs_tol):
+    a, b = _nested(a), _nested(b)
     if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
         return pd.Timestamp(a) == pd.Timestamp(b)
     if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NA or a is pd.NaT:

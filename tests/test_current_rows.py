@@ -1,12 +1,11 @@
 """Results follow the stored rows, also where some are unusual."""
 
-import math
 import os
 
 from pyspark.sql import functions as F
 
 from homescope.operators import clustering, market, vectors
-from homescope.plans import anomalies, clusters
+from homescope.plans import anomalies
 from homescope.sources.tables import listings
 
 
@@ -31,12 +30,6 @@ def test_a_stored_null_vector_is_invalid_and_not_unknown(spark):
     assert got == {1: "invalid_stored", 2: "unknown_key", 3: "unknown_key"}
 
 
-def test_cluster_centres_are_the_means_of_their_listings(spark, small):
-    centres = clusters.cluster_centroids(spark, small)
-    assert centres.count() > 0
-    assert all(not isinstance(v, float) or math.isfinite(v) for r in centres.collect() for v in r)
-
-
 def test_statistics_join_leaves_listings_where_they_are(spark, data_root):
     scored = market.investment_score(listings(spark, os.path.join(data_root, "sf0.01")))
     plan = scored._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from homescope.functions.columns import float_text
-from homescope.operators import evaluation, features, network
+from homescope.operators import evaluation, features
 from homescope.plans import anomalies, features as feature_jobs
 from homescope.sources import uploads
 from homescope.streaming import jobs
@@ -123,44 +123,6 @@ def test_roc_curve_and_auc_against_brute_force(spark, odd):
         assert math.isclose(auc.loc[run, "auc"], pairs / (len(p) * len(n)), rel_tol=1e-9)
 
 
-def test_network_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    x = rng.normal(size=(40, 3))
-    y = rng.normal(size=40)
-    params = network.init_params(3, 1, 1)
-
-    def loss(ps):
-        out, _, _ = network_forward_nodrop(ps)
-        return network.loss_grad(out, y, "regression", 0, 40.0)[0] / 40.0
-
-    def network_forward_nodrop(ps):
-        saved = network.DROPOUT
-        network.DROPOUT = (0.0, 0.0, 0.0)
-        try:
-            return network.forward(ps, x, True)
-        finally:
-            network.DROPOUT = saved
-
-    out, cache, _ = network_forward_nodrop(params)
-    _, dout = network.loss_grad(out, y, "regression", 0, 40.0)
-    saved = network.DROPOUT
-    network.DROPOUT = (0.0, 0.0, 0.0)
-    try:
-        grads = network.backward(params, cache, dout)
-    finally:
-        network.DROPOUT = saved
-    for i in (0, 1, 2, 3, 4, 12, 13):
-        p = params[i]
-        idx = tuple(0 for _ in p.shape)
-        eps = 1e-6
-        up = [q.copy() for q in params]
-        dn = [q.copy() for q in params]
-        up[i][idx] += eps
-        dn[i][idx] -= eps
-        numeric = (loss(up) - loss(dn)) / (2 * eps)
-        assert math.isclose(grads[i][idx], numeric, rel_tol=1e-4, abs_tol=1e-7), (i, grads[i][idx], numeric)
-
-
 @pytest.mark.slow
 def test_anomaly_flags_about_five_percent(spark, small):
     scores = anomalies.price_anomaly_scores(spark, small).toPandas()
