@@ -21,12 +21,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.functions.columns import finite, round_even, unit_hash
 from homescope.operators.profile import usable_features
-from homescope.session import cut_lineage
+from homescope.session import cut_lineage, sized
 
 KEY = "dataset_id"
 CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condition"]
@@ -35,6 +35,7 @@ CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condi
 #: Squared shift of standardized centres below which only rounding moves them.
 SETTLED = 1e-20
 
+
 def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tuple[DataFrame, DataFrame]:
     """(rows, scaling): standardized feature rows and per-dataset feature scaling.
 
@@ -283,3 +284,52 @@ def centroids_from(centres: DataFrame, scale: DataFrame) -> DataFrame:
         "feature",
         round_even(F.col("centre") * std + F.col("mean"), 2).alias("centre"),
     )
+
+
+def separation_of(x: Column, cluster: Column, groups: Column) -> Column:
+    """How much nearer a row is to its own cluster's other rows than to the nearest other cluster's, from -1 to 1.
+
+    Distances are means of squares. ``groups`` lists the clusters with their size ``n``, ``mean`` and mean
+    squared length ``square``; these give the mean distance to all rows of a cluster without any pairs.
+    """
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
+    apart = F.transform(groups, lambda g: F.struct(g["cluster"].alias("cluster"), g["n"].alias("n"), F.greatest(dot(x, x) - 2 * dot(x, g["mean"]) + g["square"], F.lit(0.0)).alias("far")))
+    own = F.element_at(F.filter(apart, lambda g: g["cluster"] == cluster), 1)
+    a = own["far"] * own["n"] / F.greatest(own["n"] - 1, F.lit(1))
+    b = F.array_min(F.transform(F.filter(apart, lambda g: g["cluster"] != cluster), lambda g: g["far"]))
+    return F.when((own["n"] > 1) & (F.greatest(a, b) > 0), (b - a) / F.greatest(a, b)).otherwise(0.0)
+
+
+def cluster_quality(listings: DataFrame, ks: Sequence[int] = range(2, 7), starts: int = 10, seed: int = 42) -> DataFrame:
+    """Cost and separation of each dataset's clusters for every number of clusters ``k`` in ``ks``.
+
+    Datasets appear with each k up to their number of distinct points; ``best`` marks the one with the
+    highest separation, the smallest of equal ones.
+    """
+    rows, scale = prepared(listings)
+    rows = cut_lineage(rows)
+    facts = scale.where("used").groupBy(KEY).agg(F.count("*").cast("int").alias("n_features"))
+    points = rows.select(KEY, "x").distinct().groupBy(KEY).agg(F.count("*").alias("points"))
+    labels = None
+    for k in ks:
+        best, _ = fit(rows, k, starts, seed)
+        found = cut_lineage(assign(rows, best).withColumn("k", F.lit(int(k))))
+        labels = found if labels is None else labels.unionByName(found)
+    labelled = labels.join(points, KEY).where("k <= points").drop("points").join(rows.select("row_id", "x"), "row_id")
+
+    width = range(len([c for c in CANDIDATES if c in listings.columns]))
+    square = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)
+    group = F.struct("cluster", "n", "mean", "square")
+    groups = labelled.groupBy(KEY, "k", "cluster").agg(
+        F.count("*").alias("n"), F.array(*[F.avg(F.col("x")[i]) for i in width]).alias("mean"), F.avg(square).alias("square")
+    ).groupBy(KEY, "k").agg(F.collect_list(group).alias("groups"))
+    own = F.element_at(F.filter("groups", lambda g: g["cluster"] == F.col("cluster")), 1)["mean"]
+    distance = F.aggregate(F.zip_with("x", own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    measured = labelled.join(sized(groups), [KEY, "k"]).groupBy(KEY, "k").agg(
+        F.count("*").alias("n"), F.sum(distance).alias("cost"), F.avg(separation_of(F.col("x"), F.col("cluster"), F.col("groups"))).alias("separation")
+    )
+    explained = F.greatest(F.lit(0.0), 1 - F.col("cost") / (F.col("n") * F.col("n_features")))
+    by_separation = Window.partitionBy(KEY).orderBy(F.desc("separation"), "k")
+    return measured.join(facts, KEY).select(
+        F.col(KEY).cast("bigint"), "k", "n", "n_features", "cost", explained.alias("explained"), "separation", (F.row_number().over(by_separation) == 1).alias("best")
+    )

@@ -25,3 +25,7 @@ def cluster_profile(spark: SparkSession, root: str, k: int = 4, seed: int = 42)
 def cluster_centroids(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
     _, centres, scale = _model(spark, root, k, seed)
     return clustering.centroids_from(centres, scale)
+
+
+def cluster_quality(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return clustering.cluster_quality(listings(spark, root), seed=seed)

@@ -179,6 +179,34 @@ def test_clusters_are_nearest_centres_and_described_by_their_listings(spark, odd
                 assert r["size"] == len(members) and np.allclose([r["mean"], r["min"], r["max"]], np.nan_to_num(want), atol=0.006)
 
 
+def test_cluster_quality_matches_all_pairs_of_rows(spark):
+    rng = np.random.default_rng(1)
+    # Made-up listings: dataset 1 has three groups, dataset 2 only three different points.
+    near = [(i, 1, float(100 * (i % 3) + rng.normal()), float(50 * (i % 3) + rng.normal())) for i in range(90)]
+    rows = spark.createDataFrame([*near, *[(100 + i, 2, float(i % 3), float(i % 2)) for i in range(4)]], "row_id long, dataset_id long, price double, area double")
+    rows = rows.selectExpr("*", *[f"1 as {c}" for c in COLUMNS[2:]])
+    got = {(r.dataset_id, r.k): r for r in clustering.cluster_quality(rows, (2, 3, 4)).collect()}
+    assert [k for k, r in got.items() if r.best and k[0] == 1] == [(1, 3)]
+    assert max(k for key, k in got if key == 2) == rows.where("dataset_id = 2").select("price", "area").distinct().count()
+    x = np.array(near)[:, 2:]
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    distance = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    for k in (2, 3, 4):
+        labels, _, _ = clustering.cluster_model(rows.where("dataset_id = 1"), k)
+        own = labels.toPandas().set_index("row_id").cluster.loc[range(90)].to_numpy()
+        scores = []
+        for i, c in enumerate(own):
+            others = [distance[i, own == d].mean() for d in set(own) - {c}]
+            if (own == c).sum() > 1:
+                a, b = distance[i, own == c].sum() / ((own == c).sum() - 1), min(others)
+                scores.append((b - a) / max(a, b))
+            else:
+                scores.append(0.0)
+        cost = sum(((x[own == c] - x[own == c].mean(axis=0)) ** 2).sum() for c in set(own))
+        r = got[1, k]
+        assert (r.n, r.n_features) == (90, 2) and np.allclose([r.cost, r.explained, r.separation], [cost, 1 - cost / 180, np.mean(scores)], atol=1e-8)
+
+
 def test_anomalies_follow_from_scores_and_prices(spark, odd, numbers, homes):
     rows = listings(spark, odd)
     # Made-up scores: every seventh listing is flagged.
