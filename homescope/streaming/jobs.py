@@ -78,10 +78,33 @@ def listing_dedupe(listings: DataFrame) -> DataFrame:
     )
 
 
+def emit_once(stream: DataFrame, name: str, work: str) -> None:
+    """Drain an append-only ``stream`` into the table ``name`` under ``work``. The table keeps a log of its
+    finished batches, so a restarted query adds no row twice."""
+    query = (
+        stream.writeStream.queryName(f"{name}_{work.rsplit('/', 1)[-1]}")
+        .format("parquet")
+        .option("path", f"{work}/{name}")
+        .option("checkpointLocation", f"{work}/{name}_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def stream_listing_dedupe(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    groups = listing_dedupe(table_stream(spark, root, "listings"))
+    """The lowest row_id and the number of copies of each distinct listing content.
+
+    The first listing of each content goes to the table ``contents`` under ``work`` and later copies never
+    do; a second table keeps what changes with them, without the content.
+    """
+    work = work or new_work_path(spark, "streams/listing_dedupe")
+    listings = table_stream(spark, root, "listings")
     content = ["dataset_id", *LISTING_DATA_COLUMNS]
-    done = run(groups, "listing_dedupe", content, work=work)
+    emit_once(listings.dropDuplicates(content), "contents", work)
+    digest = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    counts = listing_dedupe(listings).select(digest.alias("content"), "dataset_id", "row_id", "loaded_at", "n_copies")
+    done = run(counts, "listing_dedupe", ["content"], work=work)
     return done.select("row_id", F.col("dataset_id").cast("bigint"), F.col("n_copies").cast("bigint"))
 
 

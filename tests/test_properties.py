@@ -7,6 +7,8 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+
 from homescope.functions.columns import float_text
 from homescope.operators import evaluation, features
 from homescope.plans import anomalies, features as feature_jobs
@@ -147,6 +149,22 @@ def test_stream_restart_counts_nothing_twice(spark, odd, tmp_path):
     assert first.n.sum() <= total
 
 
+def test_a_restarted_stream_emits_no_content_twice(spark, odd, tmp_path):
+    rows = spark.read.parquet(os.path.join(odd, "listings.parquet")).limit(300)
+    first, later = rows.where("row_id % 3 > 0"), rows.where("row_id % 3 = 0")
+    folder, work = str(tmp_path / "listings.parquet"), str(tmp_path / "work")
+    first.write.parquet(folder)
+    jobs.stream_listing_dedupe(spark, str(tmp_path), work=work)
+    first.unionByName(later).withColumn("row_id", F.col("row_id") + 10**9).write.mode("append").parquet(folder)
+    counts = jobs.stream_listing_dedupe(spark, str(tmp_path), work=work).toPandas()
+    data = [c for c in rows.columns if c not in ("row_id", "loaded_at")]
+    stored = spark.read.parquet(folder)
+    groups = stored.groupBy(data).agg(F.min("row_id").alias("row_id"), F.count("*").alias("n")).toPandas()
+    emitted = spark.read.parquet(f"{work}/contents")
+    assert emitted.count() == emitted.select(data).distinct().count() == len(groups)
+    assert dict(zip(counts.row_id, counts.n_copies)) == dict(zip(groups.row_id, groups.n))
+
+
 def test_cleaned_copies_are_written_and_registered(spark, small, tmp_path):
     from homescope.sources.cleaned import write_cleaned
     from homescope.sources.tables import read_table
