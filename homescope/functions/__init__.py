@@ -4,10 +4,9 @@ from homescope.functions.columns import (
     clamp,
     finite,
     is_finite,
-    is_missing,
     pearson,
     round_even,
     safe_div,
 )
 
-__all__ = ["clamp", "finite", "is_finite", "is_missing", "pearson", "round_even", "safe_div"]
+__all__ = ["clamp", "finite", "is_finite", "pearson", "round_even", "safe_div"]

@@ -31,13 +31,6 @@ def finite(c) -> Column:
     return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
-def is_missing(c, numeric: bool) -> Column:
-    """Null, or NaN for floating columns."""
-    if numeric:
-        return col(c).isNull() | F.isnan(col(c))
-    return col(c).isNull()
-
-
 def round_even(c, digits: int = 0) -> Column:
     """Round half to even at ``digits`` decimals, the way NumPy and pandas do."""
     scale = float(10 ** digits)
@@ -72,11 +65,6 @@ def pearson(x, y) -> Column:
     return F.when((sxx > 0) & (syy > 0), clamp(r, -1.0, 1.0))
 
 
-def format_fixed0(c) -> Column:
-    """Format a double with 0 decimals after half-to-even rounding."""
-    return F.format_string("%.0f", F.rint(col(c)))
-
-
 def seeded_hash(seed: int, c) -> Column:
     """A 64-bit hash of ``c`` under ``seed``: a fixed function of both, not of partitioning."""
     return F.xxhash64(F.lit(int(seed)).cast("bigint"), col(c))

@@ -1,8 +1,7 @@
 """Feature preparation, browsing and cleaning of listings.
 
-Per-dataset statistics are one grouped aggregate attached back with an
-equi-join on ``dataset_id`` (one row per dataset; adaptive execution
-broadcasts it once it has measured its size). Category levels are the
+Per-dataset statistics are one grouped aggregate, written out and joined back on
+``dataset_id``, so that Spark knows its size before it plans the join. Category levels are the
 distinct category texts, a table sized by the vocabulary, not the rows.
 """
 
