@@ -3,44 +3,66 @@
 Counts of words and of word pairs are reduced by Good-Turing discounts. A pair that was seen has
 its discounted share of its first word's followers; any other word shares what is left, in
 proportion to its own probability, by a weight that makes all followers of a word sum to 1. What
-the discounts leave of the single words belongs to all unknown words together.
+the discounts leave of the single words belongs to all unknown words together. Where they leave
+less than half an occurrence, half an occurrence is added.
 
-Pairs are counted among frequent words, those with at least FREQUENT of all tokens, which can be
-1 / FREQUENT at most however large the corpus is. All counts lie in one partitioned table. The
-corpus is dealt into parts, and each part gets the counts of its own words and pairs.
+All pairs of all words are counted. Words and pairs are known by 64-bit hashes and lie with their
+counts and backoff weights in one partitioned table. For scoring the corpus is dealt into parts
+of a fixed size, and each part gets the rows of that table that its own words and pairs need.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.llm.language import fold
+from homescope.llm.phases import few_at_once
 from homescope.llm.words import slices, word_spans
-from homescope.session import cut_lineage
+from homescope.session import sized
 
-FREQUENT = 2e-5
+PART_BYTES = 16 << 20
+COUNTED_AT_ONCE = 2_000_000
 DISCOUNTED = 5
 END = np.uint64(1)
 
 
-def _tokens(texts: pa.ChunkedArray, rows: np.ndarray | None = None):
-    """For each slice of a part its rows, tokens and bounds; every text closes with END."""
-    texts = texts.combine_chunks()
+def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens and bounds of the texts, slice by slice; every text closes with END."""
     for i, j in slices(texts):
         words, _, _, bounds = word_spans(texts.slice(i, j - i))
-        yield i, j, np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
+        yield np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
+
+
+def _pairs(tokens: np.ndarray) -> np.ndarray:
+    """One number for each token and the one before; a text's first token follows an END."""
+    return np.roll(tokens, 1) ^ (tokens << np.uint64(23) | tokens >> np.uint64(41))
+
+
+PAIR = "before ^ (shiftleft(word, 23) | shiftrightunsigned(word, 41))"
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each other, in rows that already join many texts."""
 
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(found)
+        _, at, n = np.unique(_pairs(tokens), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_pydict({"before": tokens[at - 1].view(np.int64), "word": tokens[at].view(np.int64), "n": n})
 
-def _pairs(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The pair of each token and the one before as one number, -1 unless both are frequent. The
-    first token of a text follows the END of another."""
-    at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-    place = np.where(frequent[at] == tokens, at, -1)
-    before = np.concatenate((place[np.flatnonzero(tokens == END)[:1]], place[:-1]))
-    return np.where((place >= 0) & (before >= 0), before * len(frequent) + place, -1)
+    found: list[np.ndarray] = []
+    for batch in batches:
+        for tokens, _ in _tokens(batch["text"]):
+            found.append(tokens)
+            if sum(map(len, found)) >= COUNTED_AT_ONCE:
+                yield counted(found)
+                found = []
+    if found:
+        yield counted(found)
 
 
 def discounts(counts: dict[int, int]) -> np.ndarray:
@@ -61,107 +83,78 @@ def _discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, kept[np.minimum(counts, DISCOUNTED)], 1.0)
 
 
+def _discounted_column(kept: np.ndarray) -> Column:
+    return F.coalesce(*[F.when(F.col("c") == r, F.lit(float(r * kept[r]))) for r in range(1, DISCOUNTED + 1)], F.col("c").cast("double"))
+
+
 def _count_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["c"]: r["n"] for r in table.where(F.col("c") <= DISCOUNTED + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
 
 
-def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", parts: int | None = None) -> DataFrame:
+def _wanted(table: pa.Table) -> pa.Table:
+    """The words and pairs of a part."""
+    keys = [np.unique(np.concatenate((tokens, _pairs(tokens)))) for tokens, _ in _tokens(table["text"].combine_chunks())]
+    keys = np.unique(np.concatenate(keys)).view(np.int64)
+    return pa.table({"part": np.full(len(keys), table["part"][0].as_py()), "key": keys})
+
+
+def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """``id_col``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` for every row.
 
     The model learns from the rows where ``learns`` holds. Tokens are words in lower case (A-Z) and
     an end; ``n_known`` counts those seen in training, ``train_tokens`` all of training.
     ``score`` is the model's log10 probability of the text, ``base_score`` that of single words
     with half an occurrence added to each. A null text is empty: one end. With nothing to learn
-    from, all texts have the probability 1 of unknown words. ``parts`` is into how many pieces the
-    corpus is dealt, each small enough for one task's memory; by default twice the number of
-    shuffle partitions. Other columns are ignored.
+    from, all texts have the probability 1 of unknown words. Rows are dealt by id into parts of
+    about ``part_bytes`` of text, each small enough for one task's memory. Other columns are ignored.
     """
-    spark = documents.sparkSession
-    parts = parts or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few_at_once(documents.sparkSession)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
-
-    def count_words(table: pa.Table) -> pa.Table:
-        found = [np.unique(tokens, return_counts=True) for _, _, tokens, _ in _tokens(table["text"])]
-        words, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        return pa.table({"key": words.view(np.int64), "n": np.bincount(at, np.concatenate([f[1] for f in found])).astype(np.int64)})
 
-    words = cut_lineage(rows.where("learns").groupBy("part").applyInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("c")))
+    pairs = sized(rows.where("learns").select("text").mapInArrow(_count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("c")))
+    words = sized(pairs.groupBy("word").agg(F.sum("c").alias("c")))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    kept = discounts(_count_of_counts(words))
-    unknown = 1.0 if not total else words.agg(F.sum(F.when(F.col("c") <= DISCOUNTED, F.col("c") * (1 - F.element_at(F.array(*map(F.lit, kept.tolist())), F.least(F.col("c"), F.lit(DISCOUNTED)).cast("int") + 1))).otherwise(0.0))).first()[0] / total
-    common = words.where(F.col("c") >= max(1.0, FREQUENT * total)).toPandas()
-    common = common.assign(key=common["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
-    frequent, frequent_counts = common["key"].to_numpy(np.uint64), common["c"].to_numpy(np.int64)
-    if not len(frequent):
-        frequent, frequent_counts = np.array([0], np.uint64), np.array([1])
-
-    def count_pairs(table: pa.Table) -> pa.Table:
-        found = [np.unique(_pairs(tokens, frequent), return_counts=True) for _, _, tokens, _ in _tokens(table["text"])]
-        pairs, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-        n = np.bincount(at, np.concatenate([f[1] for f in found])).astype(np.int64)
-        return pa.table({"key": pairs[pairs >= 0], "n": n[pairs >= 0]})
-
-    pairs = cut_lineage(rows.where("learns").groupBy("part").applyInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("c")))
-    pair_kept = discounts(_count_of_counts(pairs))
-    word_share = _discounted(frequent_counts, kept) / max(1, total)
-
-    def masses(batches):
-        for batch in batches:
-            key, c = batch["key"].to_numpy(), batch["c"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"before": key // len(frequent), "taken": _discounted(c, pair_kept), "lower": word_share[key % len(frequent)]})
-
-    taken, lower = np.zeros(len(frequent)), np.zeros(len(frequent))
-    for r in pairs.mapInArrow(masses, "before long, taken double, lower double").groupBy("before").agg(F.sum("taken").alias("taken"), F.sum("lower").alias("lower")).collect():
-        taken[r["before"]], lower[r["before"]] = r["taken"], r["lower"]
-    left = np.maximum(1 - taken / frequent_counts, 1e-12) / np.maximum(1 - lower, 1e-12)
-
-    def wanted(table: pa.Table) -> pa.Table:
-        words, pairs = [], []
-        for _, _, tokens, _ in _tokens(table["text"]):
-            words.append(np.unique(tokens))
-            pairs.append(np.unique(_pairs(tokens, frequent)))
-        words, pairs = np.unique(np.concatenate(words)).view(np.int64), np.unique(np.concatenate(pairs))
-        pairs = pairs[pairs >= 0]
-        part = np.full(len(words) + len(pairs), table["part"][0].as_py())
-        return pa.table({"part": part, "pair": np.repeat([False, True], [len(words), len(pairs)]), "key": np.concatenate((words, pairs))})
-
-    counts = words.select(F.lit(False).alias("pair"), "key", "c").unionByName(pairs.select(F.lit(True).alias("pair"), "key", "c"))
-    needed = rows.groupBy("part").applyInArrow(wanted, "part long, pair boolean, key long").join(counts, ["pair", "key"]).select("part", "pair", "key", "c")
+    seen_words, seen_pairs = _count_of_counts(words), _count_of_counts(pairs)
+    kept, pair_kept = discounts(seen_words), discounts(seen_pairs)
+    taken = total - sum(r * n * (1 - kept[r]) for r, n in seen_words.items() if r <= DISCOUNTED)
+    whole = max(total, taken + 0.5)
+    unknown = 1 - taken / whole if total else 1.0
+
+    shares = words.select("word", (_discounted_column(kept) / whole).alias("share"))
+    followers = pairs.join(shares, "word").groupBy("before").agg(F.sum(_discounted_column(pair_kept)).alias("taken"), F.sum("share").alias("lower"))
+    weighed = words.join(followers.withColumnRenamed("before", "word"), "word").withColumn("followers", F.greatest(F.col("c").cast("double"), F.col("taken") + 0.5))
+    backoff = (1 - F.col("taken") / F.col("followers")) / F.greatest(1 - F.col("lower"), F.lit(unknown))
+    model = weighed.select(F.col("word").alias("key"), "c", "followers", backoff.alias("backoff")).unionByName(
+        pairs.select(F.expr(PAIR).alias("key"), "c", F.lit(None).cast("double").alias("followers"), F.lit(None).cast("double").alias("backoff"))
+    )
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        pair, key, c = (known[name].to_numpy() for name in ("pair", "key", "c"))
-        pair = pair.astype(bool)
-
-        def lookup(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            if not len(keys):
-                return np.zeros(len(wanted), np.int64)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            return np.where(keys[at] == wanted, counts[at], 0)
+        order = np.argsort(known["key"].to_numpy().view(np.uint64))
+        # A last row stands for all that training has not seen.
+        keys = np.append(known["key"].to_numpy().view(np.uint64)[order], END)
+        c, followers, backoff = (np.append(known[name].to_numpy()[order], none) for name, none in (("c", 0), ("followers", 1.0), ("backoff", 1.0)))
 
-        def ordered(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            order = np.argsort(key[own])
-            return key[own][order], c[own][order]
+        def find(wanted: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys[:-1], wanted)
+            return np.where((at < len(order)) & (keys[at] == wanted), at, len(order))
 
-        words_known, pairs_known = ordered(~pair), ordered(pair)
         sums: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for _, _, tokens, bounds in _tokens(table["text"]):
-            seen = lookup(*words_known, tokens.view(np.int64))
-            codes = _pairs(tokens, frequent)
-            together = lookup(*pairs_known, codes)
-            at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-            place = np.where(frequent[at] == tokens, at, -1)
-            before = np.concatenate((place[np.flatnonzero(tokens == END)[:1]], place[:-1]))
-            single = np.where(seen > 0, _discounted(seen, kept) / max(1, total), unknown)
-            backed = single * np.where(before >= 0, left[before], 1.0)
-            chance = np.where(together > 0, _discounted(together, pair_kept) / frequent_counts[before], backed)
-            values = {"n_tokens": np.ones(len(tokens), np.int64), "n_known": (seen > 0).astype(np.int64), "base_score": np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))), "score": np.log10(np.maximum(chance, 1e-300))}
+        for tokens, bounds in _tokens(table["text"].combine_chunks()):
+            word, pair = find(tokens), find(_pairs(tokens))
+            before = np.roll(word, 1)
+            seen, together = c[word], c[pair]
+            single = np.where(seen > 0, _discounted(seen, kept) / max(whole, 0.5), unknown)
+            chance = np.where(together > 0, _discounted(together, pair_kept) / followers[before], backoff[before] * single)
+            values = {"n_tokens": np.ones(len(tokens), np.int64), "n_known": (seen > 0).astype(np.int64), "base_score": np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))), "score": np.log10(chance)}
             for name, value in values.items():
                 sums[name].append(np.add.reduceat(value, bounds[:-1]))
         return pa.table({"id": table["id"], **{name: np.concatenate(value) for name, value in sums.items()}})
 
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    dealt = rows.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(size // part_bytes + 1)).alias("part"))
+    needed = dealt.groupBy("part").applyInArrow(_wanted, "part long, key long").join(model, "key")
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    scored = dealt.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -4,8 +4,10 @@ All texts, names and vectors here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,10 +138,45 @@ def test_archives_round_trip(spark, tmp_path, monkeypatch, range_bytes):
         assert bytes(got[i]["payload"]) == (b"" if again else raw) and got[i]["refers_to"] == ("urn:page:5" if again else None)
 
 
-def test_language_model_sums_to_one_and_beats_single_words(spark):
-    texts = [(i, prose(i % 30, 40)) for i in range(150)] + [(900, None), (901, "")]
-    got = {r["doc_id"]: r for r in scoring.score_documents(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 != 1, parts=3).collect()}
-    assert len(got) == len(texts) and got[900]["n_tokens"] == 1 and got[900]["score"] == got[901]["score"]
+def katz(texts):
+    """A backoff model in plain Python: the chance of a word (None: any unknown one) after another."""
+    runs = [["<end>", *word_list(t), "<end>"] for t in texts]
+    words = Counter(w for run in runs for w in run[1:])
+    pairs = Counter(p for run in runs for p in zip(run, run[1:]))
+    kept, pair_kept = (scoring.discounts(Counter(c.values())) for c in (words, pairs))
+
+    def reduced(c, factors):
+        return c * factors[c] if c <= scoring.DISCOUNTED else c
+
+    taken = sum(reduced(c, kept) for c in words.values())
+    whole = max(words.total(), taken + 0.5)
+
+    def single(w):
+        return reduced(words[w], kept) / whole if w in words else 1 - taken / whole
+
+    def after(before):
+        own = {w: reduced(c, pair_kept) for (v, w), c in pairs.items() if v == before}
+        if not own:
+            return single
+        room = max(words[before], sum(own.values()) + 0.5)
+        rest = (1 - sum(own.values()) / room) / (1 - sum(map(single, own)))
+        return lambda w: own[w] / room if w in own else rest * single(w)
+
+    return words, after
+
+
+def test_scores_match_a_plain_backoff_model_whose_chances_sum_to_one(spark):
+    texts = [(i, prose(i % 30, 40)) for i in range(150)] + [(900, None), (901, ""), (902, prose(5, 3000) + " Zebra zebra " + "x" * 100_000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r["doc_id"]: r for r in scoring.score_documents(table, F.col("doc_id") % 5 != 1, part_bytes=9_000).collect()}
+    words, after = katz([t for i, t in texts if i % 5 != 1])
+    for before in [*list(words)[:40], "<end>", "never seen"]:
+        assert abs(sum(map(after(before), [*words, None])) - 1) < 1e-9
+    assert len(got) == len(texts)
+    for i, text in texts:
+        run = ["<end>", *word_list(text), "<end>"]
+        assert got[i]["score"] == pytest.approx(sum(math.log10(after(v)(w)) for v, w in zip(run, run[1:])))
+        assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(run) - 1, sum(w in words for w in run[1:]), words.total())
     held_out = [r for i, r in got.items() if i % 5 == 1 and i < 900]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
@@ -186,7 +223,7 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
     assert passages.drop_passages(empty).count() == 0
     assert mixing.mix(empty).count() == 0
-    assert scoring.score_documents(empty, F.lit(True), parts=2).count() == 0
+    assert scoring.score_documents(empty, F.lit(True)).count() == 0
     assert language.language_vectors(empty) == {}
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
