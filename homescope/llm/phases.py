@@ -6,7 +6,7 @@ import gc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homescope.session import cut_lineage
+from homescope.session import cut_lineage, sized
 
 
 def finished(df: DataFrame) -> DataFrame:
@@ -15,7 +15,15 @@ def finished(df: DataFrame) -> DataFrame:
     Spark deletes shuffle files once its driver has collected the plans that made them. Asking
     for a collection here keeps the disk that a job needs to that of its largest phase.
     """
-    df = cut_lineage(df)
+    return _released(cut_lineage(df))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """As ``finished``, but in columns, which take less room and tell Spark their size."""
+    return _released(sized(df))
+
+
+def _released(df: DataFrame) -> DataFrame:
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return df

@@ -7,13 +7,17 @@ the discounts leave of the single words belongs to all unknown words together. W
 less than half an occurrence, half an occurrence is added.
 
 All pairs of all words are counted. Words and pairs are known by 64-bit hashes and lie with their
-counts and backoff weights in one partitioned table. For scoring the corpus is dealt into parts
-of a fixed size, and each part gets the rows of that table that its own words and pairs need.
+counts and backoff weights in partitioned tables. For scoring the corpus is dealt into parts of a
+fixed size, and each part gets the rows of these tables that its own words and pairs need.
+
+Most pairs of a corpus are rare, so they take more room than its text. They are therefore counted
+and looked up in SHARES passes, each over the whole corpus but only its own share of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.llm.language import fold
-from homescope.llm.phases import few_at_once
+from homescope.llm.keys import with_row_keys
+from homescope.llm.phases import few_at_once, stored
 from homescope.llm.words import slices, word_spans
-from homescope.session import sized
 
 PART_BYTES = 16 << 20
 COUNTED_AT_ONCE = 2_000_000
+SHARES = 3
 DISCOUNTED = 5
 END = np.uint64(1)
 
@@ -46,23 +51,28 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 PAIR = "before ^ (shiftleft(word, 23) | shiftrightunsigned(word, 41))"
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How often each word follows each other, in rows that already join many texts."""
 
-    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(found)
-        _, at, n = np.unique(_pairs(tokens), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_pydict({"before": tokens[at - 1].view(np.int64), "word": tokens[at].view(np.int64), "n": n})
+    def counted(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        pairs, before, word = (np.concatenate(f) for f in zip(*found))
+        _, at, n = np.unique(pairs, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_pydict({"before": before[at].view(np.int64), "word": word[at].view(np.int64), "n": n})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple[np.ndarray, ...]] = []
+        for batch in batches:
+            for tokens, _ in _tokens(batch["text"]):
+                pairs = _pairs(tokens)
+                own = np.flatnonzero(pairs % np.uint64(SHARES) == share)
+                found.append((pairs[own], tokens[own - 1], tokens[own]))
+                if sum(len(f[0]) for f in found) >= COUNTED_AT_ONCE:
+                    yield counted(found)
+                    found = []
+        if found:
+            yield counted(found)
 
-    found: list[np.ndarray] = []
-    for batch in batches:
-        for tokens, _ in _tokens(batch["text"]):
-            found.append(tokens)
-            if sum(map(len, found)) >= COUNTED_AT_ONCE:
-                yield counted(found)
-                found = []
-    if found:
-        yield counted(found)
+    return count
 
 
 def discounts(counts: dict[int, int]) -> np.ndarray:
@@ -91,11 +101,19 @@ def _count_of_counts(table: DataFrame) -> dict[int, int]:
     return {r["c"]: r["n"] for r in table.where(F.col("c") <= DISCOUNTED + 1).groupBy("c").agg(F.count("*").alias("n")).collect()}
 
 
-def _wanted(table: pa.Table) -> pa.Table:
-    """The words and pairs of a part."""
-    keys = [np.unique(np.concatenate((tokens, _pairs(tokens)))) for tokens, _ in _tokens(table["text"].combine_chunks())]
-    keys = np.unique(np.concatenate(keys)).view(np.int64)
-    return pa.table({"part": np.full(len(keys), table["part"][0].as_py()), "key": keys})
+def _wanted(share: int) -> Callable[[pa.Table], pa.Table]:
+    """The words of a part, and those of its pairs that belong to a share."""
+
+    def wanted(table: pa.Table) -> pa.Table:
+        words, pairs = [], []
+        for tokens, _ in _tokens(table["text"].combine_chunks()):
+            together = _pairs(tokens)
+            words.append(np.unique(tokens))
+            pairs.append(together[together % np.uint64(SHARES) == share])
+        keys = np.concatenate([np.unique(np.concatenate(found)) for found in (words, pairs)]).view(np.int64)
+        return pa.table({"part": np.full(len(keys), table["part"][0].as_py()), "key": keys})
+
+    return wanted
 
 
 def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
@@ -105,14 +123,21 @@ def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id"
     an end; ``n_known`` counts those seen in training, ``train_tokens`` all of training.
     ``score`` is the model's log10 probability of the text, ``base_score`` that of single words
     with half an occurrence added to each. A null text is empty: one end. With nothing to learn
-    from, all texts have the probability 1 of unknown words. Rows are dealt by id into parts of
-    about ``part_bytes`` of text, each small enough for one task's memory. Other columns are ignored.
+    from, all texts have the probability 1 of unknown words. Ids are whole numbers; rows that share
+    one or have none are scored each. Rows are dealt into parts of about ``part_bytes`` of text,
+    each small enough for one task's memory. Other columns are ignored.
     """
     few_at_once(documents.sparkSession)
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
+    rows = with_row_keys(rows, "row", "id")
+
+    def counted(share: int) -> DataFrame:
+        found = rows.where("learns").select("text").mapInArrow(_count_pairs(share), "before long, word long, n long")
+        return stored(found.groupBy("before", "word").agg(F.sum("n").alias("c")).sortWithinPartitions("before"))
 
-    pairs = sized(rows.where("learns").select("text").mapInArrow(_count_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("c")))
-    words = sized(pairs.groupBy("word").agg(F.sum("c").alias("c")))
+    shares = [counted(share) for share in range(SHARES)]
+    pairs = reduce(DataFrame.unionByName, shares)
+    words = stored(pairs.groupBy("word").agg(F.sum("c").alias("c")))
     total, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     seen_words, seen_pairs = _count_of_counts(words), _count_of_counts(pairs)
     kept, pair_kept = discounts(seen_words), discounts(seen_pairs)
@@ -120,42 +145,54 @@ def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id"
     whole = max(total, taken + 0.5)
     unknown = 1 - taken / whole if total else 1.0
 
-    shares = words.select("word", (_discounted_column(kept) / whole).alias("share"))
-    followers = pairs.join(shares, "word").groupBy("before").agg(F.sum(_discounted_column(pair_kept)).alias("taken"), F.sum("share").alias("lower"))
+    single = words.select("word", (_discounted_column(kept) / whole).alias("single"))
+    followers = pairs.join(single, "word").groupBy("before").agg(F.sum(_discounted_column(pair_kept)).alias("taken"), F.sum("single").alias("lower"))
     weighed = words.join(followers.withColumnRenamed("before", "word"), "word").withColumn("followers", F.greatest(F.col("c").cast("double"), F.col("taken") + 0.5))
     backoff = (1 - F.col("taken") / F.col("followers")) / F.greatest(1 - F.col("lower"), F.lit(unknown))
-    model = weighed.select(F.col("word").alias("key"), "c", "followers", backoff.alias("backoff")).unionByName(
-        pairs.select(F.expr(PAIR).alias("key"), "c", F.lit(None).cast("double").alias("followers"), F.lit(None).cast("double").alias("backoff"))
-    )
-
-    def score(table: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["key"].to_numpy().view(np.uint64))
-        # A last row stands for all that training has not seen.
-        keys = np.append(known["key"].to_numpy().view(np.uint64)[order], END)
-        c, followers, backoff = (np.append(known[name].to_numpy()[order], none) for name, none in (("c", 0), ("followers", 1.0), ("backoff", 1.0)))
-
-        def find(wanted: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys[:-1], wanted)
-            return np.where((at < len(order)) & (keys[at] == wanted), at, len(order))
-
-        sums: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for tokens, bounds in _tokens(table["text"].combine_chunks()):
-            word, pair = find(tokens), find(_pairs(tokens))
-            before = np.roll(word, 1)
-            seen, together = c[word], c[pair]
-            single = np.where(seen > 0, _discounted(seen, kept) / max(whole, 0.5), unknown)
-            chance = np.where(together > 0, _discounted(together, pair_kept) / followers[before], backoff[before] * single)
-            values = {"n_tokens": np.ones(len(tokens), np.int64), "n_known": (seen > 0).astype(np.int64), "base_score": np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))), "score": np.log10(chance)}
-            for name, value in values.items():
-                sums[name].append(np.add.reduceat(value, bounds[:-1]))
-        return pa.table({"id": table["id"], **{name: np.concatenate(value) for name, value in sums.items()}})
+    weights = stored(weighed.select(F.col("word").alias("key"), "c", "followers", backoff.alias("backoff")))
+
+    def score(share: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def sums(table: pa.Table, known: pa.Table) -> pa.Table:
+            order = np.argsort(known["key"].to_numpy().view(np.uint64))
+            # A last row stands for all that training has not seen.
+            keys = np.append(known["key"].to_numpy().view(np.uint64)[order], END)
+            c, followers, backoff = (np.append(known[name].to_numpy()[order], none) for name, none in (("c", 0), ("followers", 1.0), ("backoff", 1.0)))
+
+            def find(wanted: np.ndarray) -> np.ndarray:
+                at = np.searchsorted(keys[:-1], wanted)
+                return np.where((at < len(order)) & (keys[at] == wanted), at, len(order))
+
+            found: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
+            for tokens, bounds in _tokens(table["text"].combine_chunks()):
+                together = _pairs(tokens)
+                own = np.flatnonzero(together % np.uint64(SHARES) == share)
+                text = np.searchsorted(bounds, own, "right") - 1
+                word, before, pair = find(tokens[own]), find(tokens[own - 1]), find(together[own])
+                seen = c[word]
+                alone = np.where(seen > 0, _discounted(seen, kept) / max(whole, 0.5), unknown)
+                chance = np.where(c[pair] > 0, _discounted(c[pair], pair_kept) / followers[before], backoff[before] * alone)
+                values = {"n_tokens": np.ones(len(own)), "n_known": seen > 0, "base_score": np.log10((seen + 0.5) / (total + 0.5 * (distinct + 1))), "score": np.log10(chance)}
+                for name, value in values.items():
+                    found[name].append(np.bincount(text, value, len(bounds) - 1))
+            return pa.table({"row": table["row"], "id": table["id"], **{name: np.concatenate(value) for name, value in found.items()}})
+
+        return sums
 
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    dealt = rows.select("id", "text", F.pmod(F.xxhash64("id"), F.lit(size // part_bytes + 1)).alias("part"))
-    needed = dealt.groupBy("part").applyInArrow(_wanted, "part long, key long").join(model, "key")
+    dealt = rows.select("row", "id", "text", F.pmod(F.xxhash64("row"), F.lit(size // part_bytes + 1)).alias("part"))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = dealt.groupBy("part").cogroup(needed.groupBy("part")).applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+    def scored(share: int) -> DataFrame:
+        none = F.lit(None).cast("double")
+        model = weights.unionByName(shares[share].select(F.expr(PAIR).alias("key"), "c", none.alias("followers"), none.alias("backoff")))
+        needed = dealt.groupBy("part").applyInArrow(_wanted(share), "part long, key long").join(model, "key")
+        sums = dealt.groupBy("part").cogroup(needed.groupBy("part"))
+        return stored(sums.applyInArrow(score(share), f"row long, id {kind}, n_tokens double, n_known double, base_score double, score double"))
+
+    added = reduce(DataFrame.unionByName, map(scored, range(SHARES))).groupBy("row", "id")
+    return added.agg(
+        F.sum("n_tokens").cast("long").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score")
+    ).select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
