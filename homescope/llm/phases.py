@@ -15,12 +15,14 @@ def finished(df: DataFrame) -> DataFrame:
     Spark deletes shuffle files once its driver has collected the plans that made them. Asking
     for a collection here keeps the disk that a job needs to that of its largest phase.
     """
-    return _released(cut_lineage(df))
+    df = cut_lineage(df)  # lets go of the plan that made it
+    return _released(df)
 
 
 def stored(df: DataFrame) -> DataFrame:
     """As ``finished``, but in columns, which take less room and tell Spark their size."""
-    return _released(sized(df))
+    df = sized(df)
+    return _released(df)
 
 
 def _released(df: DataFrame) -> DataFrame:
