@@ -189,7 +189,7 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     points = [(i, (centres[i % 40] + 0.04 * rng.standard_normal(16)).tolist(), i % 2) for i in range(400)]
     points += [(400 + i, points[0][1], 0) for i in range(5)]
     odd = [(500, None, 0), (501, [], 0), (502, [0.0] * 16, 0), (503, [float("nan")] * 16, 0), (504, [None, 1.0], 0), (505, points[0][1], None)]
-    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_duplicates.near_duplicate_vectors(spark.createDataFrame([*points, *odd], "vec_id long, embedding array<double>, label int")).collect()}
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_duplicates.near_duplicate_vectors(spark.createDataFrame([*points, *odd], "vec_id long, embedding array<double>, label int"), exact=True).collect()}
     x = np.array([p[1] for p in points])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     labels = np.array([p[2] for p in points])
@@ -255,3 +255,18 @@ def test_all_links_of_a_tight_family_are_found(spark):
     want = (x @ x.T >= 0.98).sum(axis=1) - 1
     got = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicate_vectors(table).collect()}
     assert want.sum() > 0 and got == dict(enumerate(want.tolist()))
+
+
+def test_a_forest_splits_long_vectors_and_keeps_their_links(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.standard_normal((2500, 64)), 4, axis=0) + 0.12 * rng.standard_normal((10_000, 64))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tree: dict = {}
+    vector_duplicates._grow(x, 10_000, 0.2, False, rng, tree, 1)
+    leaves = Counter(leaf for own in vector_duplicates._leaves(tree, x) for leaf in own)
+    assert max(leaves.values()) <= 1.2 * vector_duplicates.LEAF and sum(n * n for n in leaves.values()) < 10_000**2 / 4
+    want = (x[::100] @ x.T >= 0.98).sum(axis=1) - 1
+    got = {r["vec_id"]: r["n_links"] for r in vector_duplicates.near_duplicate_vectors(table).collect()}
+    found = np.array([got[i] for i in range(0, 10_000, 100)])
+    assert (found <= want).all() and found.sum() >= 0.97 * want.sum() > 0
