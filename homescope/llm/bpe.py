@@ -10,6 +10,7 @@ merged pair by pair.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import os
 import unicodedata
@@ -28,6 +29,7 @@ from homescope.llm.words import slices
 
 WORD_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 200_000
+LONG_WORD = 256
 MERGED_AT_ONCE = 1 << 20
 NONE = np.iinfo(np.int64).max
 
@@ -129,11 +131,49 @@ class Vocabulary:
             at = stop
         return ids
 
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Exact merging of one long word: the earliest merge comes from a heap, the leftmost of
+        equals first, and joined tokens stay linked to their neighbours."""
+        raw = np.frombuffer(word, np.uint8)
+        start = self.single[raw]
+        start[-1] = self.last[raw[-1]]
+        ranks = self._merge_rank(start[:-1], start[1:])
+        places = np.flatnonzero(ranks != NONE)
+        heap = list(zip(ranks[places].tolist(), places.tolist()))
+        heapq.heapify(heap)
+        ids, n = start.tolist(), len(start)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        known: dict[tuple[int, int], int] = {}
+
+        def rank(a: int, b: int) -> int:
+            if (a, b) not in known:
+                known[a, b] = int(self._merge_rank(np.array([a]), np.array([b]))[0])
+            return known[a, b]
+
+        while heap:
+            order, at = heapq.heappop(heap)
+            right = after[at]
+            # An entry is outdated once either of its tokens has been joined to another.
+            if ids[at] < 0 or right >= n or rank(ids[at], ids[right]) != order:
+                continue
+            ids[at], ids[right] = int(self.made[order]), -1
+            after[at] = after[right]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < n and (new := rank(ids[left], ids[after[left]])) != NONE:
+                    heapq.heappush(heap, (new, left))
+        merged = np.array(ids)
+        return merged[merged >= 0]
+
     def _merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Exact merging, side by side for words of like length: each step joins the earliest
         merge of every word, the leftmost of equals."""
         out: list[np.ndarray] = [np.empty(0)] * len(words)
-        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        for i, word in enumerate(words):
+            if len(word) > LONG_WORD:
+                out[i] = self._merge_long(word)
+        order = sorted((i for i, word in enumerate(words) if len(word) <= LONG_WORD), key=lambda i: len(words[i]))
         while order:
             width = len(words[order[0]]) * 5 // 4 + 1
             count = next((k for k, i in enumerate(order) if len(words[i]) > width or k * width > MERGED_AT_ONCE), len(order))

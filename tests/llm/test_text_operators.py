@@ -90,7 +90,7 @@ def test_tokens_match_the_library(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.WORD_FILE)
     library = Tokenizer.from_file(path)
     r = random.Random(3)
-    odd = ["ΑΣ İ don'T <|endoftext|>x <|startoftext|>", "é ​\xa0\x85\x1c ½", "a" * 500] + ["".join(chr(r.choice([*range(32, 127), *range(160, 600), 0x4E2D, 0x1F600])) for _ in range(40)) for _ in range(300)]
+    odd = ["ΑΣ İ don'T <|endoftext|>x <|startoftext|>", "é ​\xa0\x85\x1c ½", "a" * 500, "".join(r.choices("abcdefgh", k=200_000)), "".join(r.choices("etaoin", k=257)) + "é"] + ["".join(chr(r.choice([*range(32, 127), *range(160, 600), 0x4E2D, 0x1F600])) for _ in range(40)) for _ in range(300)]
     extra = documents.sparkSession.createDataFrame([(1000 + i, t, None, None, None, None) for i, t in enumerate(odd)], SCHEMA)
     coded = bpe.encode_documents(documents.unionByName(extra), path)
     for row in coded.withColumn("back", bpe.decode(documents.sparkSession, F.col("ids"), path)).withColumn("digest", bpe.ids_digest("ids")).collect():
