@@ -162,8 +162,8 @@ def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id"
         sums = [np.bincount(before, x, len(own.words)) for x in (_discounted(pairs[new], pair_kept), _discounted(words[word], kept) / whole)]
         return _sent(table["part"][0].as_py(), FOLLOWERS, own.words, sums, bits)
 
-    followers = dealt.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(follow, SENT)
-    followers = stored(followers.groupBy("kind", "range").applyInArrow(_summed, RETURNED))
+    followers = dealt.groupBy("part").cogroup(counts.drop("tally").groupBy("part")).applyInArrow(follow, SENT)
+    followers = stored(followers.groupBy("kind", "range").applyInArrow(_summed, RETURNED).select("part", "kind", "range", "sums"))
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         own = Part(table["text"])
@@ -179,7 +179,7 @@ def score_documents(documents: DataFrame, learns: Column, id_col: str = "doc_id"
         return pa.table({"id": table["id"], "n_tokens": own.sizes, "n_known": known_tokens, "base_score": base_score, "score": scores})
 
     kind = rows.schema["id"].dataType.simpleString()
-    known = counts.unionByName(followers).select("part", "kind", "range", "sums")
+    known = counts.select("part", "kind", "range", "sums").unionByName(followers)
     scored = dealt.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
