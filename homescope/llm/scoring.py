@@ -24,7 +24,7 @@ from homescope.llm.language import fold
 from homescope.llm.phases import few_at_once, stored
 from homescope.llm.words import slices, word_spans
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 DISCOUNTED = 5
 END = np.uint64(1)
 WORD, PAIR, FOLLOWERS = 0, 1, 2
