@@ -227,3 +227,17 @@ def test_anomalies_follow_from_scores_and_prices(spark, odd, numbers, homes):
     ranks = top.groupby(["dataset_id", "kind"]).cumcount() + 1
     found = {(r.dataset_id, r.kind, r["rank"], r.row_id) for r in isolation.top_anomalies(rows, scores).collect()}
     assert found == set(zip(top.dataset_id, top.kind, ranks, top.row_id))
+
+
+def test_forests_go_only_to_the_rows_of_their_dataset(spark, monkeypatch):
+    # Made-up listings: 40 datasets, each with one home far from the others.
+    rng = np.random.default_rng(5)
+    rows = [(100 * d + i, d, *map(float, rng.normal(size=5) + (60 if i == 7 else 0))) for d in range(40) for i in range(100)]
+    rows = spark.createDataFrame(rows, "row_id long, dataset_id long, price double, area double, rooms double, baths double, year_built double")
+    sent = []
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value))
+    monkeypatch.setattr(isolation, "ROWS_IN_PART", 30, raising=False)
+    got = isolation.anomaly_scores(rows).toPandas()
+    assert not sent and len(got) == got.row_id.nunique() == 4000
+    assert (got.loc[got.groupby("dataset_id").score.idxmin()].row_id % 100 == 7).all()
+    assert got.groupby("dataset_id").flagged.sum().eq(5).all()
