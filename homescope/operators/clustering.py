@@ -1,32 +1,31 @@
 """Per-dataset k-means market groups: ten starts, best cost wins.
 
 Spark ML's KMeans fits one model per call, which would mean one pass per
-dataset and start. Instead every dataset and start advance together in one
-Lloyd step per pass:
+dataset and start. Instead all starts of a dataset advance together:
 
 * Features are the dataset's usable columns (see ``usable_features``), mean
   imputed and standardized with population std; unused columns are zero, so
   they add nothing to distances.
-* Each pass, ``mapInPandas`` assigns every row to its nearest centre for all
-  starts at once (NumPy on Arrow batches) and emits only partial sums per
-  (dataset, start, cluster); Spark adds them up. The centres are model-sized
-  (datasets x starts x k x features) and are the only thing the driver keeps.
+* Datasets of up to ROWS_IN_TASK listings are learned inside tasks, many at the
+  same time. The rows of larger ones stay distributed: each pass is one job that
+  sends back only sums per (start, cluster) of all of them.
 * Initial centres are k distinct points per start with the smallest seeded
   hash, taken from a hash-thinned pool so no dataset is ranked in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.functions.columns import finite, round_even, unit_hash
-from homescope.operators.profile import usable_features
-from homescope.session import cut_lineage, sized
+from homescope.session import cut_lineage, sized, spread
 
 KEY = "dataset_id"
 CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condition"]
@@ -34,6 +33,9 @@ CANDIDATES = ["price", "area", "rooms", "baths", "year_built", "zone_id", "condi
 
 #: Squared shift of standardized centres below which only rounding moves them.
 SETTLED = 1e-20
+PASSES = 12
+ROWS_IN_TASK = 200_000
+BLOCK_CELLS = 65_536
 
 
 def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +47,12 @@ def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tup
     values' variance times the finite share, so no second pass is needed.
     """
     cands = [c for c in candidates if c in listings.columns]
-    usable = usable_features(listings, cands).select(KEY, F.col("column").alias("feature"), "usable")
     stats = listings.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.avg(finite(c)).alias(f"{c}__m") for c in cands],
         *[F.var_pop(finite(c)).alias(f"{c}__v") for c in cands],
         *[F.count(finite(c)).alias(f"{c}__c") for c in cands],
+        *[(F.max(finite(c)) > F.min(finite(c))).alias(f"{c}__d") for c in cands],
     )
     scale = stats.select(
         KEY,
@@ -63,15 +65,17 @@ def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tup
                         F.lit(i).alias("pos"),
                         F.col(f"{c}__m").alias("mean"),
                         F.sqrt(F.col(f"{c}__v") * F.col(f"{c}__c") / F.col("_n")).alias("std"),
+                        # The rule of usable_features: different values whose sample deviation is over 1e-9.
+                        F.coalesce(F.when(F.col(f"{c}__d"), F.sqrt(F.col(f"{c}__v") * F.col(f"{c}__c") / (F.col(f"{c}__c") - 1)) > 1e-9), F.lit(False)).alias("usable"),
                     )
                     for i, c in enumerate(cands)
                 ]
             )
         ),
-    ).join(usable, [KEY, "feature"], "left")
-    n_used = F.sum(F.coalesce(F.col("usable"), F.lit(False)).cast("int")).over(Window.partitionBy(KEY))
-    scale = scale.withColumn("used", F.coalesce(F.col("usable"), F.lit(False)) & (n_used >= 2) & (F.col("_n") >= 2))
-    scale = cut_lineage(scale.drop("usable"))
+    )
+    n_used = F.sum(F.col("usable").cast("int")).over(Window.partitionBy(KEY))
+    scale = scale.withColumn("used", F.col("usable") & (n_used >= 2) & (F.col("_n") >= 2))
+    scale = sized(scale.drop("usable"))
     wide = scale.groupBy(KEY).agg(
         *[F.max(F.when(F.col("feature") == c, F.col("mean"))).alias(f"{c}__m") for c in cands],
         *[F.max(F.when(F.col("feature") == c, F.col("std"))).alias(f"{c}__s") for c in cands],
@@ -91,138 +95,192 @@ def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tup
     return rows, scale
 
 
-def initial_centres(rows: DataFrame, k: int, starts: int, seed: int) -> pd.DataFrame:
+def picked_points(rows: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
     """k distinct points per dataset and start, those with the smallest seeded hash; all points of
-    a dataset that has fewer."""
+    a dataset that has fewer. A smaller ``k`` gives the first of them."""
     points = rows.groupBy(KEY, "x").agg(F.min("row_id").alias("row_id"))
     per_start = points.select(KEY, "x", "row_id", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
     u = unit_hash(seed, F.concat_ws(":", F.col("start").cast("string"), F.col("row_id").cast("string")))
     w = Window.partitionBy(KEY, "start").orderBy("_u", "row_id")
     # Spark keeps only the first k of each partition before it brings a dataset's points together.
     picked = per_start.withColumn("_u", u).withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
-    return picked.select(KEY, "start", (F.col("cluster") - 1).alias("cluster"), "x").toPandas()
-
-
-def _centre_arrays(centres: pd.DataFrame, starts: int, k: int, dims: int) -> dict:
-    out = {}
-    for ds, part in centres.groupby(KEY):
-        c = np.full((starts, k, dims), np.nan)
-        for s, j, x in zip(part["start"], part["cluster"], part["x"]):
-            c[int(s), int(j)] = np.asarray(x, dtype="float64")
-        out[int(ds)] = c
-    return out
+    return picked.select(KEY, "start", (F.col("cluster") - 1).alias("cluster"), "x")
 
 
-def _assign(x: np.ndarray, c: np.ndarray):
-    """Nearest centre per start: x (n, d), c (S, k, d) -> labels (S, n), sq. distances (S, n)."""
-    d = ((x[None, :, None, :] - c[:, None, :, :]) ** 2).sum(axis=3)
-    d = np.where(np.isnan(d), np.inf, d)
-    lab = d.argmin(axis=2)
-    return lab, np.take_along_axis(d, lab[:, :, None], axis=2)[:, :, 0]
+def initial_centres(rows: DataFrame, k: int, starts: int, seed: int) -> pd.DataFrame:
+    return picked_points(rows, k, starts, seed).toPandas()
+
+
+def _points(x: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """An array column as a matrix, one row per value."""
+    flat = x.combine_chunks().flatten() if isinstance(x, pa.ChunkedArray) else x.flatten()
+    return flat.to_numpy(zero_copy_only=False).reshape(len(x), -1)
+
+
+def _start_centres(picked: pa.Table, ks: Sequence[int], starts: int) -> np.ndarray:
+    """Centres (k of ``ks`` x start, cluster, feature) of one dataset; absent ones are NaN."""
+    x = _points(picked["x"])
+    centres = np.full((len(ks), starts, max(ks), x.shape[1]), np.nan)
+    centres[:, picked["start"].to_numpy(), picked["cluster"].to_numpy()] = x
+    for own, k in zip(centres, ks):
+        own[:, k:] = np.nan
+    return centres.reshape(-1, *centres.shape[2:])
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set of centres (set, cluster, feature) the nearest cluster of the columns of ``x``, and its
+    squared distance."""
+    far = np.zeros((*centres.shape[:2], x.shape[1]))
+    for values, own in zip(x, np.moveaxis(centres, 2, 0)):
+        gap = values - own[:, :, None]
+        gap *= gap
+        far += gap
+    np.fmin(far, np.inf, out=far)
+    cluster, least = np.zeros((len(far), x.shape[1]), "int64"), far[:, 0].copy()
+    for j in range(1, far.shape[1]):
+        cluster[far[:, j] < least] = j
+        np.minimum(least, far[:, j], out=least)
+    return cluster, least
+
+
+def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per set of centres and cluster: the count of its rows, their cost and the sum of each feature."""
+    sets, k, dims = centres.shape
+    total = np.zeros((dims + 2, sets * k))
+    size = max(256, BLOCK_CELLS // (sets * k))
+    for i in range(0, len(x), size):
+        block = np.ascontiguousarray(x[i : i + size].T)
+        cluster, least = _nearest(block, centres)
+        cluster = (cluster + np.arange(sets)[:, None] * k).ravel()
+        total[0] += np.bincount(cluster, minlength=sets * k)
+        total[1] += np.bincount(cluster, least.ravel(), sets * k)
+        for f, values in enumerate(block, 2):
+            if values.any():
+                total[f] += np.bincount(cluster, np.tile(values, sets), sets * k)
+    return np.moveaxis(total.reshape(dims + 2, sets, k), 0, 2)
+
+
+def learn(gather: Callable[[np.ndarray, np.ndarray], np.ndarray], centres: np.ndarray, model: np.ndarray, passes: int = PASSES) -> np.ndarray:
+    """The settled centres of each model, numbered from 0. ``model`` names the one that each set of ``centres`` starts.
+
+    ``gather`` gives ``_cluster_sums`` over all rows for some sets of centres and their numbers. After
+    ``passes`` the cheapest start of each model stays and moves on until no listing changes cluster.
+    """
+    cost = np.full(len(centres), np.inf)
+
+    def moved(sets: np.ndarray) -> np.ndarray:
+        sums, old = gather(sets, centres[sets]), centres[sets]
+        counts = sums[:, :, :1]
+        new = np.where(counts > 0, sums[:, :, 2:] / np.maximum(counts, 1), old)
+        centres[sets], cost[sets] = new, sums[:, :, 1].sum(axis=1)
+        return sets[np.nansum((new - old) ** 2, axis=2).max(axis=1) > SETTLED]
+
+    moving = np.arange(len(centres))
+    for _ in range(passes):
+        if len(moving):
+            moving = moved(moving)
+    order = np.lexsort((cost, model))
+    best = order[np.unique(model[order], return_index=True)[1]]
+    moving = best
+    while len(moving):
+        moving = moved(moving)
+    return centres[best]
+
+
+def fit_in_tasks(rows: DataFrame, picked: DataFrame, ks: Sequence[int], starts: int) -> dict:
+    """Centres (k, cluster, feature) by dataset, each learned in the task that holds its rows."""
+
+    def fit_one(own: pa.Table, first: pa.Table) -> pa.Table:
+        x = _points(own["x"])
+        found = learn(lambda _, centres: _cluster_sums(x, centres), _start_centres(first, ks, starts), np.repeat(np.arange(len(ks)), starts))
+        return pa.table({KEY: own[KEY][:1].cast(pa.int64()), "centres": [found.tobytes()]})
+
+    # Learning takes long for few bytes: with their number given, Spark leaves these tasks apart.
+    tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    left, right = (side.repartition(tasks, KEY).groupBy(KEY) for side in (rows.select(KEY, "x"), picked))
+    found = left.cogroup(right).applyInArrow(fit_one, f"{KEY} bigint, centres binary").collect()
+    return {r[KEY]: np.frombuffer(r["centres"]).reshape(len(ks), max(ks), -1) for r in found}
+
+
+def fit_by_jobs(rows: DataFrame, picked: DataFrame, ks: Sequence[int], starts: int) -> dict:
+    """Like ``fit_in_tasks`` for datasets whose rows stay distributed: one job moves all their centres."""
+    first = picked.toArrow()
+    datasets = np.unique(first[KEY].to_numpy())
+    if not len(datasets):
+        return {}
+    centres = np.concatenate([_start_centres(first.filter(pc.equal(first[KEY], int(d))), ks, starts) for d in datasets])
+    dataset = np.repeat(datasets, len(ks) * starts)
+    context = rows.sparkSession.sparkContext
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, x = batch[KEY].to_numpy(), _points(batch["x"])
+            own = np.unique(keys)
+            yield pa.RecordBatch.from_pydict({KEY: pa.array(own, pa.int64()), "block": [x[keys == d].tobytes() for d in own]})
+
+    blocks = rows.select(KEY, "x").repartition(context.defaultParallelism).mapInArrow(packed, f"{KEY} bigint, block binary").persist()
+
+    def gather(sets: np.ndarray, moving: np.ndarray) -> np.ndarray:
+        shape = (*moving.shape[:2], moving.shape[2] + 2)
+        shared = context.broadcast((dataset[sets], moving))
+
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            owner, own = shared.value
+            total = np.zeros(shape)
+            for batch in batches:
+                for d, block in zip(batch[KEY].to_pylist(), batch["block"]):
+                    mine = owner == d
+                    if mine.any():
+                        total[mine] += _cluster_sums(np.frombuffer(block.as_py()).reshape(-1, own.shape[2]), own[mine])
+            yield pa.RecordBatch.from_pydict({"sums": [total.tobytes()]})
+
+        total = sum(np.frombuffer(r[0]) for r in blocks.mapInArrow(summed, "sums binary").collect())
+        shared.destroy()
+        return total.reshape(shape)
+
+    found = learn(gather, centres, np.repeat(np.arange(len(datasets) * len(ks)), starts))
+    blocks.unpersist()
+    return dict(zip(datasets.tolist(), found.reshape(len(datasets), len(ks), *found.shape[1:])))
+
+
+def fit(rows: DataFrame, ks: Sequence[int] = (4,), starts: int = 10, seed: int = 42, rows_in_task: int = ROWS_IN_TASK) -> dict:
+    """Centres (k, cluster, feature) by dataset for every number of clusters in ``ks``; absent ones are NaN."""
+    picked = sized(picked_points(rows, max(ks), starts, seed))
+    sizes = sized(rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n")))
+    small, large = (sizes.where(which).select(KEY) for which in (F.col("_n") <= rows_in_task, F.col("_n") > rows_in_task))
+    found = fit_in_tasks(rows.join(small, KEY), picked.join(small, KEY), ks, starts)
+    return found | fit_by_jobs(rows.join(large, KEY), picked.join(large, KEY), ks, starts)
 
 
-def lloyd_step(rows: DataFrame, centres: dict, dims: int) -> DataFrame:
-    """Partial sums per (dataset, start, cluster) for the next centres, and the cost."""
-    shared = rows.sparkSession.sparkContext.broadcast(centres)
+def assign(rows: DataFrame, best: dict) -> DataFrame:
+    """``rows`` with ``clusters``, the nearest final centre for each number of clusters."""
+    shared = rows.sparkSession.sparkContext.broadcast(best)
 
-    def partial(batches):
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for pdf in batches:
-            recs = []
-            for ds, part in pdf.groupby(KEY, sort=False):
-                c = model.get(int(ds))
-                if c is None:
-                    continue
-                x = np.stack(part["x"].to_numpy()).astype("float64")
-                lab, dist = _assign(x, c)
-                S, k = c.shape[0], c.shape[1]
-                for s in range(S):
-                    counts = np.bincount(lab[s], minlength=k)
-                    sums = np.stack([np.bincount(lab[s], weights=x[:, i], minlength=k) for i in range(dims)], axis=1)
-                    cost = np.bincount(lab[s], weights=dist[s], minlength=k)
-                    for j in range(k):
-                        if counts[j]:
-                            recs.append((int(ds), s, j, int(counts[j]), sums[j].tolist(), float(cost[j])))
-            yield pd.DataFrame(recs, columns=[KEY, "start", "cluster", "n", "sum", "cost"])
-
-    schema = f"{KEY} bigint, start int, cluster int, n bigint, sum array<double>, cost double"
-    parts = rows.mapInPandas(partial, schema)
-    return parts.groupBy(KEY, "start", "cluster").agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.col("sum")[i]) for i in range(dims)]).alias("sum"),
-        F.sum("cost").alias("cost"),
-    )
+        for batch in batches:
+            keys, x = batch[KEY].to_numpy(), _points(batch["x"])
+            order = np.argsort(keys, kind="stable")
+            own, start = np.unique(keys[order], return_index=True)
+            found = np.zeros((len(keys), len(next(iter(model.values())))), "int32")
+            for d, members in zip(own.tolist(), np.split(order, start[1:])):
+                found[members] = _nearest(np.ascontiguousarray(x[members].T), model[d])[0].T
+            clusters = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, found.shape[1], dtype="int32")), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([batch["row_id"], batch[KEY].cast(pa.int64()), batch["x"], clusters], ["row_id", KEY, "x", "clusters"])
 
+    return rows.select("row_id", KEY, "x").mapInArrow(label, f"row_id bigint, {KEY} bigint, x array<double>, clusters array<int>")
 
-def fit(rows: DataFrame, k: int = 4, starts: int = 10, seed: int = 42, max_iter: int = 12, tol: float = 1e-3):
-    """Returns (best centres per dataset as pandas, iterations run)."""
-    dims = len(CANDIDATES)
-    sizes = {int(r[KEY]): int(r["n"]) for r in rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).collect()}
-    init = initial_centres(rows, k, starts, seed)
-    centres = _centre_arrays(init, starts, k, dims)
-    for ds, n in sizes.items():
-        kk = max(2, min(k, n))
-        if ds in centres and kk < k:
-            centres[ds][:, kk:, :] = np.nan
-    costs = {}
-    it = 0
-    for it in range(1, max_iter + 1):
-        shift, costs = _move(centres, lloyd_step(rows, centres, dims).toPandas())
-        if shift < tol:
-            break
-    best = {}
-    for ds, c in centres.items():
-        s_best = min(range(c.shape[0]), key=lambda s: (costs.get((ds, s), np.inf), s))
-        best[ds] = c[s_best][None]
-    # The first passes only choose a start; its centres move on until no listing changes cluster.
-    while _move(best, lloyd_step(rows, best, dims).toPandas())[0] > SETTLED:
-        it += 1
-    return {ds: c[0] for ds, c in best.items()}, it
-
-
-def _move(centres: dict, agg: pd.DataFrame) -> tuple[float, dict]:
-    """Put centres at their clusters' means; the largest squared shift and the cost of each start."""
-    shift, costs = 0.0, {}
-    for (ds, s, j), grp in agg.groupby([KEY, "start", "cluster"]):
-        new = np.asarray(grp["sum"].iloc[0]) / grp["n"].iloc[0]
-        old = centres[int(ds)][int(s), int(j)]
-        shift = max(shift, float(np.nansum((new - old) ** 2)))
-        centres[int(ds)][int(s), int(j)] = new
-        costs[(int(ds), int(s))] = costs.get((int(ds), int(s)), 0.0) + float(grp["cost"].iloc[0])
-    return shift, costs
 
-
-def assign(rows: DataFrame, best: dict) -> DataFrame:
-    """row_id, dataset_id, cluster (nearest final centre)."""
-    shared = rows.sparkSession.sparkContext.broadcast(best)
-
-    def label(batches):
-        model = shared.value
-        for pdf in batches:
-            out = []
-            for ds, part in pdf.groupby(KEY, sort=False):
-                c = model.get(int(ds))
-                if c is None:
-                    continue
-                x = np.stack(part["x"].to_numpy()).astype("float64")
-                lab, _ = _assign(x, c[None, :, :])
-                out.append(pd.DataFrame({"row_id": part["row_id"].to_numpy(), KEY: int(ds), "cluster": lab[0].astype("int32")}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    return rows.mapInPandas(label, f"row_id bigint, {KEY} bigint, cluster int")
-
-
-def cluster_model(listings: DataFrame, k: int = 4, starts: int = 10, seed: int = 42):
+def cluster_model(listings: DataFrame, k: int = 4, starts: int = 10, seed: int = 42, rows_in_task: int = ROWS_IN_TASK):
     """(assignments, centres long table, scaling) for every dataset with 2+ usable features."""
     rows, scale = prepared(listings)
-    rows = cut_lineage(rows)
-    best, _ = fit(rows, k, starts, seed)
-    labels = cut_lineage(assign(rows, best))
+    rows = cut_lineage(spread(rows))
+    best = fit(rows, (k,), starts, seed, rows_in_task)
+    labels = cut_lineage(assign(rows, best).select("row_id", KEY, F.col("clusters")[0].alias("cluster")))
     spark = listings.sparkSession
     recs = [
         (ds, j, i, float(c[j, i]))
-        for ds, c in best.items()
+        for ds, (c,) in best.items()
         for j in range(c.shape[0])
         if not np.isnan(c[j]).any()
         for i in range(c.shape[1])
@@ -307,15 +365,13 @@ def cluster_quality(listings: DataFrame, ks: Sequence[int] = range(2, 7), starts
     highest separation, the smallest of equal ones.
     """
     rows, scale = prepared(listings)
-    rows = cut_lineage(rows)
+    rows = cut_lineage(spread(rows))
     facts = scale.where("used").groupBy(KEY).agg(F.count("*").cast("int").alias("n_features"))
     points = rows.select(KEY, "x").distinct().groupBy(KEY).agg(F.count("*").alias("points"))
-    labels = None
-    for k in ks:
-        best, _ = fit(rows, k, starts, seed)
-        found = cut_lineage(assign(rows, best).withColumn("k", F.lit(int(k))))
-        labels = found if labels is None else labels.unionByName(found)
-    labelled = labels.join(points, KEY).where("k <= points").drop("points").join(rows.select("row_id", "x"), "row_id")
+    assigned = cut_lineage(assign(rows, fit(rows, tuple(ks), starts, seed)))
+    each = F.explode(F.arrays_zip(F.array(*[F.lit(int(k)) for k in ks]).alias("k"), F.col("clusters").alias("cluster")))
+    labelled = assigned.join(sized(points), KEY).select("row_id", KEY, "x", "points", each.alias("_l")).select("row_id", KEY, "x", "_l.k", "_l.cluster", "points")
+    labelled = labelled.where("k <= points").drop("points")
 
     width = range(len([c for c in CANDIDATES if c in listings.columns]))
     square = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)

@@ -241,3 +241,14 @@ def test_forests_go_only_to_the_rows_of_their_dataset(spark, monkeypatch):
     assert not sent and len(got) == got.row_id.nunique() == 4000
     assert (got.loc[got.groupby("dataset_id").score.idxmin()].row_id % 100 == 7).all()
     assert got.groupby("dataset_id").flagged.sum().eq(5).all()
+
+
+def test_clusters_do_not_depend_on_where_a_dataset_is_learned(spark):
+    # Made-up points in four loose groups for each of two datasets.
+    rng = np.random.default_rng(8)
+    rows = [(1000 * d + i, d, [float(v) for v in rng.normal(size=3) + 4 * (i % 4)]) for d in (1, 2) for i in range(300)]
+    rows = spark.createDataFrame(rows, "row_id long, dataset_id long, x array<double>")
+    here, spread, mixed = (clustering.fit(rows.where(which), (2, 4), rows_in_task=most) for which, most in (("true", 300), ("true", 0), ("dataset_id = 1 or row_id < 2200", 250)))
+    assert set(here) == set(spread) == set(mixed) == {1, 2}
+    assert all(np.allclose(here[d], spread[d], equal_nan=True) for d in here) and np.allclose(here[1], mixed[1], equal_nan=True)
+    assert all(np.isnan(c[0, 2:]).all() and np.isfinite(c[1]).all() for c in here.values())
