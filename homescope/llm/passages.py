@@ -1,20 +1,22 @@
-"""Passages repeated within and across documents, found by MinHash banding of paragraphs.
+"""Passages repeated within and across documents, found by an exact similarity join of paragraphs.
 
 A paragraph ends with its line, or earlier at a cut that the words around it decide: the same
-passage is cut alike wherever it stands. Paragraphs that agree in any of several minima over
-their five-word shingles are joined, confirmed by exact Jaccard similarity and clustered into
-components. The first paragraph of a component stays, the others go if enough of them follow
-each other.
+passage is cut alike wherever it stands. Its five-word shingles have one order for all paragraphs,
+roughly from rare to common. Two similar sets hold their first common shingle among the first few
+of both, so paragraphs that share one of these are compared by exact Jaccard similarity, and no
+similar pair is missed. Similar paragraphs are clustered into components. The first paragraph of a
+component stays, the others go if enough of them follow each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -25,15 +27,16 @@ from homescope.llm.phases import few_at_once, finished
 from homescope.llm.words import mix, power, shingles, slices, word_spans
 
 SHINGLE = 5
-BANDS = 3
 PERCENT = 80
+ORDER_DOCUMENTS = 10_000
+MOST_COMMON = 200_000
+BLOCK = 1_000
 CUT_REACH = 6
 SHORTEST_RUN = 15
 LISTED = ("id", "at", "n_words", "start", "stop", "content")
 
 _FACTOR = 0xD6E8FEB86659FD93
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_SEEDS = np.random.default_rng(3).integers(1, 1 << 63, BANDS).astype(np.uint64)
 
 
 def _paragraphs(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -43,15 +46,20 @@ def _paragraphs(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     text_start = np.concatenate(([0], np.cumsum(lengths + 1)))[:-1]
     n = len(words)
     if not n:
-        return {k: np.empty(0, np.int64) for k in ("row", "at", "n_words", "start", "stop")} | {"content": np.empty(0, np.uint64), "minima": np.empty((BANDS, 0), np.uint64)}, words
+        return {k: np.empty(0, np.int64) for k in ("row", "at", "n_words", "start", "stop")} | {"content": np.empty(0, np.uint64)}, words
     lines = np.concatenate([np.flatnonzero(np.frombuffer(t or b"", np.uint8) == 10) + s for t, s in zip(texts.cast(pa.large_binary()).to_pylist(), text_start)] + [text_start[1:] - 1])
     line = np.searchsorted(np.sort(lines), starts)
-    # A cut stands where two words have the lowest value for CUT_REACH words to both sides.
-    value = mix(words + np.roll(words, -1) * np.uint64(3))
-    padded = np.pad(value, CUT_REACH, constant_values=np.iinfo(np.uint64).max)
+    # A cut stands where two words have the lowest value for CUT_REACH words to both sides. Texts lie
+    # that far apart, so that a text is cut alike whatever texts are read with it.
+    after = np.append(words[1:], np.uint64(0))
+    after[bounds[1:][bounds[1:] > 0] - 1] = 0
+    value = mix(words + after * np.uint64(3))
+    place = np.arange(n) + CUT_REACH * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+    padded = np.full(n + CUT_REACH * len(bounds), np.iinfo(np.uint64).max)
+    padded[place] = value
     cut = np.ones(n, bool)
     for k in range(1, CUT_REACH + 1):
-        cut &= (value < padded[CUT_REACH - k : CUT_REACH - k + n]) & (value <= padded[CUT_REACH + k : CUT_REACH + k + n])
+        cut &= (value < padded[place - k]) & (value <= padded[place + k])
     cut[0] = True
     cut[1:] |= line[1:] != line[:-1]
     first = np.flatnonzero(cut)
@@ -60,15 +68,9 @@ def _paragraphs(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(words * power(_FACTOR, n), out=sums[1:])
     content = mix((sums[last] - sums[first]) * power(_INVERSE, n)[first] + size.astype(np.uint64))
-    grams = np.zeros(n + SHINGLE, np.uint64)
-    for k in range(SHINGLE):
-        grams[:n] = grams[:n] * np.uint64(0x2545F4914F6CDD1D) + np.roll(words, -k)
-    ranges = np.stack([first, np.maximum(first + 1, last - SHINGLE + 1)], axis=1).ravel()
-    minima = np.stack([np.minimum.reduceat(mix(grams ^ seed), ranges)[::2] for seed in _SEEDS])
-    minima[:, size < SHINGLE] = content[size < SHINGLE]
     row = np.searchsorted(bounds, first, "right") - 1
     found = {"row": row, "at": first - bounds[row], "n_words": size, "start": starts[first] - text_start[row], "stop": ends[last - 1] - text_start[row]}
-    return found | {"content": content, "minima": minima}, words
+    return found | {"content": content}, words
 
 
 def _list_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,16 +82,67 @@ def _list_paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(found[c]) for c in LISTED], list(LISTED))
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A key for each band of every paragraph with a whole shingle, once for equal ones of a slice."""
+def _paragraph_shingles(found: dict[str, np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of different paragraphs with a whole shingle; then all their shingles, repeats
+    included, as the number of the paragraph among these and a hash."""
+    _, once = np.unique(found["content"], return_index=True)
+    once = once[found["n_words"][once] >= SHINGLE]
+    counts = found["n_words"][once] - SHINGLE + 1
+    first = (np.cumsum(found["n_words"]) - found["n_words"])[once]
+    at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+    items = np.zeros(len(at), np.uint64)
+    for k in range(SHINGLE):
+        items = items * np.uint64(0x2545F4914F6CDD1D) + words[at + k]
+    return once, np.repeat(np.arange(len(once)), counts), mix(items)
+
+
+def _all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i, j in slices(batch["text"]):
-            found, _ = _paragraphs(batch["text"].slice(i, j - i))
-            _, once = np.unique(found["content"], return_index=True)
-            once = once[found["n_words"][once] >= SHINGLE]
-            content, ids = found["content"][once].view(np.int64), batch["id"].slice(i, j - i).to_numpy()[found["row"][once]]
-            keys = found["minima"][:, once].ravel().view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.tile(content, BANDS)), pa.array(np.tile(ids, BANDS))], ["key", "content", "id"])
+            found, words = _paragraphs(batch["text"].slice(i, j - i))
+            once, owner, items = _paragraph_shingles(found, words)
+            yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(found["content"][once][owner].view(np.int64))], ["key", "content"])
+
+
+def _common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several paragraphs share and how many do, by hash, as some of the documents show.
+
+    They only say which shingles come last in the order. Any order finds all similar paragraphs;
+    with this one, fewer others are compared.
+    """
+    every = -(-rows.count() // ORDER_DOCUMENTS) or 1
+    some = rows.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).mapInArrow(_all_keys, "key long, content long").distinct()
+    counted = some.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "key").limit(MOST_COMMON).toArrow()
+    keys = counted["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], counted["n"].to_numpy()[order]
+
+
+def _first_keys(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The first shingles of every paragraph, as many as hold one that any similar paragraph has
+    among its own first; once for equal paragraphs of a slice."""
+
+    def first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, shares = common.value
+        known, shares = np.append(known, np.uint64(0)), np.append(shares, 0)
+        for batch in batches:
+            for i, j in slices(batch["text"]):
+                found, words = _paragraphs(batch["text"].slice(i, j - i))
+                once, owner, items = _paragraph_shingles(found, words)
+                at = np.searchsorted(known[:-1], items)
+                order = np.lexsort((items, np.where(known[at] == items, shares[at], 0), owner))
+                owner, items = owner[order], items[order]
+                new = np.ones(len(items), bool)
+                new[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
+                owner, items = owner[new], items[new]
+                size = np.bincount(owner, minlength=len(once))
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+                kept = place <= np.repeat(size + -PERCENT * size // 100, size)
+                owner, items = once[owner[kept]], items[kept]
+                ids = batch["id"].slice(i, j - i).to_numpy()[found["row"][owner]]
+                yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(found["content"][owner].view(np.int64)), pa.array(ids)], ["key", "content", "id"])
+
+    return first_keys
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,18 +170,28 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def _alike(rows: DataFrame) -> DataFrame:
     """``node``, ``component``: different paragraph contents that belong together."""
-    keyed = rows.mapInArrow(_band_keys, "key long, content long, id long").repartition("key")
+    common = rows.sparkSession.sparkContext.broadcast(_common_shingles(rows))
+    keyed = rows.mapInArrow(_first_keys(common), "key long, content long, id long").repartition("key")
     # Counting ids keeps both uses of the keys on the same columns, so that they are shuffled once.
     mixed = keyed.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("other"), F.count("id").alias("n")).where("hub <> other and n > 1")
-    near = keyed.join(mixed.select("key", "hub"), "key").groupBy("content", "hub").agg(F.min("id").alias("id"))
-    near = finished(near)
+    near = finished(keyed.join(mixed.select("key", "hub"), "key").groupBy("key", "content", "hub").agg(F.min("id").alias("id")))
 
     wanted = near.groupBy("content").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("content").alias("contents"))
     sets = finished(rows.join(wanted, "id").mapInArrow(_shingles, "content long, items binary").dropDuplicates(["content"]))
-    left = sets.select(F.col("content").alias("a"), F.col("items").alias("left"))
-    right = sets.select(F.col("content").alias("b"), F.col("items").alias("right"))
-    pairs = near.where("content <> hub").select(F.col("content").alias("a"), F.col("hub").alias("b"))
-    return connected_components(pairs.join(left, "a").join(right, "b").where(_similar("left", "right")))
+    hubs = sets.select(F.col("content").alias("hub"), F.col("items").alias("hub_items"))
+    held = near.drop("id").join(sets, "content").join(hubs, "hub")
+    held = finished(held.select("key", "content", "hub", "items", _similar("items", "hub_items").alias("close")))
+
+    # What is like its key's hub is linked through it. The rest of a key meets all others, in blocks.
+    sizes = held.groupBy("key").agg(F.ceil(F.count_if(~F.col("close")) / BLOCK).alias("blocks")).where("blocks > 0")
+    dealt = held.join(sizes, "key")
+    left = dealt.where(~F.col("close")).select("key", F.pmod(F.xxhash64("content"), "blocks").alias("block"), F.col("content").alias("a"), F.col("items").alias("left"))
+    right = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("content").alias("b"), F.col("items").alias("right"), "close")
+    apart = left.join(right, ["key", "block"]).where("a < b or (close and a <> b)").where(_similar("left", "right")).select("a", "b")
+    links = held.where("close and content <> hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).unionByName(apart)
+    found = connected_components(links)
+    common.destroy()
+    return found
 
 
 def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

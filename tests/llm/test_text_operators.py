@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,29 @@ def test_repeated_passages_go_once(documents, rows):
     assert got[4]["text"] == rows[4][1] and got[4]["removed"] == [] and got[6]["text"] is None
 
 
+def test_similar_paragraphs_all_belong_together(spark):
+    r = random.Random(8)
+    common = "as we have said many times before".split()
+    texts = []
+    for family in range(250):
+        base = prose(5000 + family, 22).split()
+        for _ in range(5):
+            words = [*common, *base] if r.random() < 0.5 else list(base)
+            for _ in range(r.randrange(3)):
+                words[r.choice([0, 1, len(words) - 1, len(words) - 2])] = f"w{r.randrange(10**6)}"
+            texts.append(" ".join(words))
+    found, _ = passages._paragraphs(pa.array(texts))
+    sets = {}
+    for row, content, start, stop in zip(found["row"], found["content"].view(np.int64).tolist(), found["start"], found["stop"]):
+        w = texts[row][start:stop].split()
+        sets[content] = {tuple(w[k : k + passages.SHINGLE]) for k in range(len(w) - passages.SHINGLE + 1)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= passages.PERCENT * len(sets[a] | sets[b]) > 0]
+    assert len(links) > 100
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    want = roots({i for link in links for i in link}, links)
+    assert {r["node"]: r["component"] for r in passages._alike(rows).collect()} == want
+
+
 def test_tokens_match_the_library(documents, rows):
     from tokenizers import Tokenizer
 
