@@ -108,6 +108,17 @@ def test_similar_paragraphs_all_belong_together(spark):
     assert {r["node"]: r["component"] for r in passages._alike(rows).collect()} == want
 
 
+def test_corpus_passages_do_not_depend_on_how_texts_are_dealt_out(spark):
+    texts = []
+    for i in range(150):
+        words = prose(7000 + i, 24).split()
+        texts += [" ".join(words), " ".join([*words[:-1], f"w{i}"]), " ".join([f"v{i}", *words[1:]])]
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = [{r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs.repartition(n, "doc_id"), "").collect()} for n in (1, 7)]
+    assert found[0] == found[1]
+    assert len(found[0]) < len(texts)
+
+
 def test_tokens_match_the_library(documents, rows):
     from tokenizers import Tokenizer
 
