@@ -33,6 +33,7 @@ TREES = 16
 DEPTH = 8
 SHORTEST_PREFIX = 4
 NEIGHBOURS = 16
+LARGEST_REGION = NEIGHBOURS  # of sets that share a shortest prefix and all meet as neighbours
 BLOCK = 512
 
 _HASHES = np.random.default_rng(5).integers(0, 1 << 63, (2, TREES * DEPTH)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -235,7 +236,7 @@ def near_duplicate_groups(
             F.array(*[F.struct(F.lit(t).alias("tree"), F.expr(f"substring(signature, {t * width + 1}, {width})").alias("key")) for t in range(TREES)])
         ).alias("k"),
     ).select("k.tree", "k.key", F.substring("k.key", 1, 2 * SHORTEST_PREFIX).alias("prefix"), "id")
-    crowds = sized(keys.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1))
+    crowds = sized(keys.groupBy("tree", "prefix").agg(F.count("*").alias("n")).where(F.col("n") > LARGEST_REGION))
     crowded = keys.join(crowds, ["tree", "prefix"], "left")
     # Rows that share a shortest prefix lie in one partition, unless they are a crowd.
     spread = [F.when(F.col("n").isNotNull(), F.col(c)) for c in ("key", "id")]

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,14 @@ def test_near_duplicates_match_brute_force(documents, rows, size, percent):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in sets.items()}
 
 
+def test_all_of_the_largest_region_that_is_no_crowd_meet():
+    n = near_duplicates.LARGEST_REGION
+    # Made-up signatures that agree in the shortest prefix only.
+    keys = [np.array([7] * near_duplicates.SHORTEST_PREFIX + [i] * (near_duplicates.DEPTH - near_duplicates.SHORTEST_PREFIX), ">u2").tobytes() for i in range(n)]
+    met = pd.concat(near_duplicates._neighbours(iter([pd.DataFrame({"tree": 0, "key": keys, "id": range(n)})])))
+    assert len(met.drop_duplicates()) == n * (n - 1) // 2
+
+
 def test_repeated_passages_go_once(documents, rows):
     got = {r["doc_id"]: r for r in passages.drop_passages(documents).collect()}
     assert len(got) == len(rows)
