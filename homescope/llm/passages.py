@@ -3,14 +3,19 @@
 A paragraph ends with its line, or earlier at a cut that the words around it decide: the same
 passage is cut alike wherever it stands. Its five-word shingles have one order for all paragraphs,
 roughly from rare to common. Two similar sets hold their first common shingle among the first few
-of both, so paragraphs that share one of these are compared by exact Jaccard similarity, and no
-similar pair is missed. Similar paragraphs are clustered into components. The first paragraph of a
-component stays, the others go if enough of them follow each other.
+of both. Paragraphs that share one of these get keys of several shingles each, chosen so that any
+two similar sets have a key in common. Those that do are compared by exact Jaccard similarity: no
+similar pair is missed, and few others are compared. Similar paragraphs are clustered into
+components. The first paragraph of a component stays, the others go if enough of them follow each
+other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -30,6 +35,7 @@ SHINGLE = 5
 PERCENT = 80
 ORDER_DOCUMENTS = 10_000
 MOST_COMMON = 200_000
+MOST_KEYS = 15
 BLOCK = 1_000
 CUT_REACH = 6
 SHORTEST_RUN = 15
@@ -158,6 +164,57 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(content[once]), pa.array(packed, pa.binary())], ["content", "items"])
 
 
+def _size_class(size: int) -> tuple[int, int]:
+    """The smallest and largest set size that count as ``size``: itself below 32, a range of up to 6% above."""
+    step = 1 << max(0, size.bit_length() - 5)
+    return size - size % step, size - size % step + step - 1
+
+
+@cache
+def _choices(size: int) -> list[tuple[int, np.ndarray]]:
+    """For each class of sizes that similar sets can have: its number together with that of ``size``, and
+    which of a set's shingles in order make its keys.
+
+    Sets of two classes must share ``shared`` shingles. The first ``taken`` of those they share then stand
+    among the first size - shared + taken of each, so one choice of ``taken`` of these is the same in both.
+    There are up to MOST_KEYS choices, more only where single shingles give more.
+    """
+    low, high = _size_class(size)
+    found, other = [], -(-PERCENT * low // 100)
+    while other * PERCENT <= 100 * high:
+        least, most = _size_class(other)
+        shared = -(-PERCENT * (low + least) // (100 + PERCENT))
+        apart, taken = max(high, most) - shared, 1
+        while taken < shared and comb(apart + taken + 1, apart) <= MOST_KEYS:
+            taken += 1
+        if shared <= size:
+            found.append((min(low, least) << 32 | max(low, least), np.array(list(combinations(range(size - shared + taken), taken)))))
+        other = most + 1
+    return found
+
+
+def _set_keys(common: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keys of shingle sets, of which any two similar sets have one in common: several shingles each."""
+
+    def set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, shares = common.value
+        known, shares = np.append(known, np.uint64(0)), np.append(shares, 0)
+        for batch in batches:
+            content, packed = batch["content"].to_numpy(), batch["items"].to_pylist()
+            sizes = np.array([len(p) // 8 for p in packed])
+            for size in np.unique(sizes).tolist():
+                own = np.flatnonzero(sizes == size)
+                items = np.frombuffer(b"".join(packed[i] for i in own), np.uint64).reshape(-1, size)
+                at = np.searchsorted(known[:-1], items)
+                order = np.lexsort((items, np.where(known[at] == items, shares[at], 0)), axis=1)
+                items = mix(np.take_along_axis(items, order, 1) + np.uint64(1))
+                for classes, chosen in _choices(size):
+                    keys = mix(items[:, chosen].sum(axis=2, dtype=np.uint64) + np.uint64(classes))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(content[own], keys.shape[1]))], ["key", "content"])
+
+    return set_keys
+
+
 @F.pandas_udf(BooleanType())
 def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     def one(a: bytes, b: bytes) -> bool:
@@ -168,6 +225,27 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([one(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of contents whose shingle sets are similar."""
+    left, right = (sets.select(F.col("content").alias(end), F.col("items").alias(name)) for end, name in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").where(_similar("left", "right")).select("a", "b")
+
+
+def _held_by_several(sets: DataFrame, common: Broadcast) -> DataFrame:
+    """``key``, ``content``, ``hub``: the keys that several contents have, and the smallest of these."""
+    keyed = sets.mapInArrow(_set_keys(common), "key long, content long").repartition("key")
+    mixed = keyed.groupBy("key").agg(F.min("content").alias("hub"), F.max("content").alias("other")).where("hub <> other")
+    return finished(keyed.join(mixed.select("key", "hub"), "key"))
+
+
+def _with_groups(held: DataFrame, groups: DataFrame) -> DataFrame:
+    """``held`` with the group of each content, and whether it is ``outside`` that of its key's hub."""
+    for end in ("content", "hub"):
+        named = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+        held = held.join(named, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+    return held.withColumn("outside", F.col("content_group") != F.col("hub_group"))
+
+
 def _alike(rows: DataFrame) -> DataFrame:
     """``node``, ``component``: different paragraph contents that belong together."""
     common = rows.sparkSession.sparkContext.broadcast(_common_shingles(rows))
@@ -178,17 +256,17 @@ def _alike(rows: DataFrame) -> DataFrame:
 
     wanted = near.groupBy("content").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("content").alias("contents"))
     sets = finished(rows.join(wanted, "id").mapInArrow(_shingles, "content long, items binary").dropDuplicates(["content"]))
-    hubs = sets.select(F.col("content").alias("hub"), F.col("items").alias("hub_items"))
-    held = near.drop("id").join(sets, "content").join(hubs, "hub")
-    held = finished(held.select("key", "content", "hub", "items", _similar("items", "hub_items").alias("close")))
+    held = _held_by_several(sets, common)
+    links = finished(_confirmed(held.where("content <> hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).distinct(), sets))
 
-    # What is like its key's hub is linked through it. The rest of a key meets all others, in blocks.
-    sizes = held.groupBy("key").agg(F.ceil(F.count_if(~F.col("close")) / BLOCK).alias("blocks")).where("blocks > 0")
+    # Most that belongs together is linked by now. The rest of a key meets its other groups, in blocks.
+    held = finished(_with_groups(held, connected_components(links)))
+    sizes = held.groupBy("key").agg(F.ceil(F.count_if("outside") / BLOCK).alias("blocks")).where("blocks > 0")
     dealt = held.join(sizes, "key")
-    left = dealt.where(~F.col("close")).select("key", F.pmod(F.xxhash64("content"), "blocks").alias("block"), F.col("content").alias("a"), F.col("items").alias("left"))
-    right = dealt.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("content").alias("b"), F.col("items").alias("right"), "close")
-    apart = left.join(right, ["key", "block"]).where("a < b or (close and a <> b)").where(_similar("left", "right")).select("a", "b")
-    links = held.where("close and content <> hub").select(F.col("content").alias("a"), F.col("hub").alias("b")).unionByName(apart)
+    left = dealt.where("outside").select("key", F.pmod(F.xxhash64("content"), "blocks").alias("block"), F.col("content").alias("a"), F.col("content_group").alias("a_group"))
+    right = dealt.where("content <> hub").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("content").alias("b"), F.col("content_group").alias("b_group"), "outside")
+    apart = left.join(right, ["key", "block"]).where("a_group <> b_group and (a < b or not outside)").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = links.unionByName(_confirmed(apart.distinct(), sets))
     found = connected_components(links)
     common.destroy()
     return found

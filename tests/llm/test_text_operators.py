@@ -117,6 +117,37 @@ def test_similar_paragraphs_all_belong_together(spark):
     assert {r["node"]: r["component"] for r in passages._alike(rows).collect()} == want
 
 
+def test_few_paragraphs_that_share_a_phrase_are_compared(spark, monkeypatch):
+    compared, confirmed = [], passages._confirmed
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets)
+
+    monkeypatch.setattr(passages, "_confirmed", counted)
+    phrase = "as we have said many times before"
+    texts = [f"{phrase} w{i} x{i}" for i in range(400)] + [f"{phrase} w7 y7"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    passages._alike(rows).collect()
+    assert sum(compared) < 2 * len(texts)
+
+
+def test_similar_sets_have_a_key_in_common():
+    r = random.Random(4)
+    for _ in range(400):
+        n = r.choice([1, 2, 5, 9, 14, 20, 33, 70, 130])
+        sets = [set(range(0, 10 * n, 10)) for _ in range(2)]
+        for own in sets:
+            for _ in range(r.randrange(n // 6 + 2)):
+                if len(own) > 1 and r.random() < 0.5:
+                    own.discard(r.choice(sorted(own)))
+                else:
+                    own.add(r.randrange(10 * n))
+        if 100 * len(sets[0] & sets[1]) >= passages.PERCENT * len(sets[0] | sets[1]):
+            keys = [{(classes, *k) for classes, chosen in passages._choices(len(own)) for k in np.array(sorted(own))[chosen].tolist()} for own in sets]
+            assert keys[0] & keys[1]
+
+
 def test_corpus_passages_do_not_depend_on_how_texts_are_dealt_out(spark):
     texts = []
     for i in range(150):
