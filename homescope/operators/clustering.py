@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.functions.columns import finite, round_even, unit_hash
@@ -98,12 +98,13 @@ def prepared(listings: DataFrame, candidates: Sequence[str] = CANDIDATES) -> tup
 def picked_points(rows: DataFrame, k: int, starts: int, seed: int) -> DataFrame:
     """k distinct points per dataset and start, those with the smallest seeded hash; all points of
     a dataset that has fewer. A smaller ``k`` gives the first of them."""
-    points = rows.groupBy(KEY, "x").agg(F.min("row_id").alias("row_id"))
-    per_start = points.select(KEY, "x", "row_id", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
+    points = cut_lineage(rows.groupBy(KEY, "x").agg(F.min("row_id").alias("row_id")))
+    # Far more than k points fall under this share, so that only a few are sorted.
+    share = points.groupBy(KEY).agg((F.lit(100.0 + 10 * k) / F.count(F.lit(1))).alias("_share"))
+    per_start = points.join(sized(share), KEY).select(KEY, "x", "row_id", "_share", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
     u = unit_hash(seed, F.concat_ws(":", F.col("start").cast("string"), F.col("row_id").cast("string")))
     w = Window.partitionBy(KEY, "start").orderBy("_u", "row_id")
-    # Spark keeps only the first k of each partition before it brings a dataset's points together.
-    picked = per_start.withColumn("_u", u).withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
+    picked = per_start.withColumn("_u", u).where("_u < _share").withColumn("cluster", F.row_number().over(w)).where(F.col("cluster") <= k)
     return picked.select(KEY, "start", (F.col("cluster") - 1).alias("cluster"), "x")
 
 
@@ -130,34 +131,32 @@ def _start_centres(picked: pa.Table, ks: Sequence[int], starts: int) -> np.ndarr
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each set of centres (set, cluster, feature) the nearest cluster of the columns of ``x``, and its
     squared distance."""
-    far = np.zeros((*centres.shape[:2], x.shape[1]))
-    for values, own in zip(x, np.moveaxis(centres, 2, 0)):
-        gap = values - own[:, :, None]
-        gap *= gap
-        far += gap
+    sets, k, dims = centres.shape
+    absent = np.isnan(centres).any(axis=2)
+    known = np.where(absent[:, :, None], 0.0, centres)
+    far = ((-2.0 * known).reshape(-1, dims) @ x).reshape(sets, k, -1)
+    far += np.where(absent, np.inf, (known * known).sum(axis=2))[:, :, None]
     np.fmin(far, np.inf, out=far)
-    cluster, least = np.zeros((len(far), x.shape[1]), "int64"), far[:, 0].copy()
-    for j in range(1, far.shape[1]):
+    cluster, least = np.zeros((sets, x.shape[1]), "int64"), far[:, 0].copy()
+    for j in range(1, k):
         cluster[far[:, j] < least] = j
         np.minimum(least, far[:, j], out=least)
-    return cluster, least
+    return cluster, np.maximum(least + (x * x).sum(axis=0), 0.0)
 
 
 def _cluster_sums(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per set of centres and cluster: the count of its rows, their cost and the sum of each feature."""
     sets, k, dims = centres.shape
-    total = np.zeros((dims + 2, sets * k))
+    total = np.zeros((sets, k, dims + 2))
     size = max(256, BLOCK_CELLS // (sets * k))
     for i in range(0, len(x), size):
-        block = np.ascontiguousarray(x[i : i + size].T)
-        cluster, least = _nearest(block, centres)
-        cluster = (cluster + np.arange(sets)[:, None] * k).ravel()
-        total[0] += np.bincount(cluster, minlength=sets * k)
-        total[1] += np.bincount(cluster, least.ravel(), sets * k)
-        for f, values in enumerate(block, 2):
-            if values.any():
-                total[f] += np.bincount(cluster, np.tile(values, sets), sets * k)
-    return np.moveaxis(total.reshape(dims + 2, sets, k), 0, 2)
+        rows = x[i : i + size]
+        cluster, least = _nearest(np.ascontiguousarray(rows.T), centres)
+        member = (cluster[:, None] == np.arange(k)[:, None]).astype(float)
+        total[:, :, 0] += member.sum(axis=2)
+        total[:, :, 1] += (member @ least[:, :, None])[:, :, 0]
+        total[:, :, 2:] += (member.reshape(sets * k, -1) @ rows).reshape(sets, k, dims)
+    return total
 
 
 def learn(gather: Callable[[np.ndarray, np.ndarray], np.ndarray], centres: np.ndarray, model: np.ndarray, passes: int = PASSES) -> np.ndarray:
@@ -179,8 +178,11 @@ def learn(gather: Callable[[np.ndarray, np.ndarray], np.ndarray], centres: np.nd
     for _ in range(passes):
         if len(moving):
             moving = moved(moving)
-    order = np.lexsort((cost, model))
-    best = order[np.unique(model[order], return_index=True)[1]]
+    # Starts that end in the same clusters differ by rounding only; the first of them stays.
+    least = np.full(model.max() + 1, np.inf)
+    np.minimum.at(least, model, cost)
+    near = np.flatnonzero(~(cost > least[model] * (1 + 1e-9)))
+    best = near[np.unique(model[near], return_index=True)[1]]
     moving = best
     while len(moving):
         moving = moved(moving)
@@ -344,18 +346,49 @@ def centroids_from(centres: DataFrame, scale: DataFrame) -> DataFrame:
     )
 
 
-def separation_of(x: Column, cluster: Column, groups: Column) -> Column:
+def separation_of(x: np.ndarray, cluster: np.ndarray, n: np.ndarray, mean: np.ndarray, square: np.ndarray) -> np.ndarray:
     """How much nearer a row is to its own cluster's other rows than to the nearest other cluster's, from -1 to 1.
 
-    Distances are means of squares. ``groups`` lists the clusters with their size ``n``, ``mean`` and mean
-    squared length ``square``; these give the mean distance to all rows of a cluster without any pairs.
+    Distances are means of squares. The clusters' sizes ``n``, ``mean`` and mean squared lengths ``square``
+    give the mean distance to all rows of a cluster without any pairs.
     """
-    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
-    apart = F.transform(groups, lambda g: F.struct(g["cluster"].alias("cluster"), g["n"].alias("n"), F.greatest(dot(x, x) - 2 * dot(x, g["mean"]) + g["square"], F.lit(0.0)).alias("far")))
-    own = F.element_at(F.filter(apart, lambda g: g["cluster"] == cluster), 1)
-    a = own["far"] * own["n"] / F.greatest(own["n"] - 1, F.lit(1))
-    b = F.array_min(F.transform(F.filter(apart, lambda g: g["cluster"] != cluster), lambda g: g["far"]))
-    return F.when((own["n"] > 1) & (F.greatest(a, b) > 0), (b - a) / F.greatest(a, b)).otherwise(0.0)
+    far = np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ mean.T + square, 0.0)
+    far[:, n == 0] = np.inf
+    rows = np.arange(len(x))
+    own = n[cluster]
+    a = far[rows, cluster] * own / np.maximum(own - 1, 1)
+    far[rows, cluster] = np.inf
+    b = far.min(axis=1)
+    most = np.maximum(a, b)
+    good = (own > 1) & (most > 0) & np.isfinite(most)
+    return np.where(good, b - a, 0.0) / np.where(good, most, 1.0)
+
+
+def _by_dataset(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each dataset of an ``assign`` batch with its points and their clusters, one column for each k."""
+    keys, x, clusters = batch[KEY].to_numpy(), _points(batch["x"]), _points(batch["clusters"])
+    order = np.argsort(keys, kind="stable")
+    own, start = np.unique(keys[order], return_index=True)
+    for d, members in zip(own.tolist(), np.split(order, start[1:])):
+        yield d, x[members], clusters[members]
+
+
+def cluster_moments(assigned: DataFrame, ks: Sequence[int]) -> dict:
+    """By dataset, for each k and cluster: its size, its mean squared length and its mean."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict = {}
+        for batch in batches:
+            for d, x, clusters in _by_dataset(batch):
+                values = np.column_stack([np.ones(len(x)), (x * x).sum(axis=1), x])
+                member = (clusters.T[:, None] == np.arange(max(ks))[:, None]).astype(float)
+                total[d] = total.get(d, 0.0) + member @ values
+        yield pa.RecordBatch.from_pydict({KEY: pa.array(list(total), pa.int64()), "sums": pa.array([t.tobytes() for t in total.values()], pa.binary())})
+
+    found: dict = {}
+    for r in assigned.mapInArrow(summed, f"{KEY} bigint, sums binary").toLocalIterator():
+        found[r[KEY]] = found.get(r[KEY], 0.0) + np.frombuffer(r["sums"]).reshape(len(ks), max(ks), -1)
+    return {d: np.concatenate([t[:, :, :1], t[:, :, 1:] / np.maximum(t[:, :, :1], 1)], axis=2) for d, t in found.items()}
 
 
 def cluster_quality(listings: DataFrame, ks: Sequence[int] = range(2, 7), starts: int = 10, seed: int = 42) -> DataFrame:
@@ -364,28 +397,30 @@ def cluster_quality(listings: DataFrame, ks: Sequence[int] = range(2, 7), starts
     Datasets appear with each k up to their number of distinct points; ``best`` marks the one with the
     highest separation, the smallest of equal ones.
     """
+    ks = [int(k) for k in ks]
     rows, scale = prepared(listings)
     rows = cut_lineage(spread(rows))
     facts = scale.where("used").groupBy(KEY).agg(F.count("*").cast("int").alias("n_features"))
     points = rows.select(KEY, "x").distinct().groupBy(KEY).agg(F.count("*").alias("points"))
-    assigned = cut_lineage(assign(rows, fit(rows, tuple(ks), starts, seed)))
-    each = F.explode(F.arrays_zip(F.array(*[F.lit(int(k)) for k in ks]).alias("k"), F.col("clusters").alias("cluster")))
-    labelled = assigned.join(sized(points), KEY).select("row_id", KEY, "x", "points", each.alias("_l")).select("row_id", KEY, "x", "_l.k", "_l.cluster", "points")
-    labelled = labelled.where("k <= points").drop("points")
-
-    width = range(len([c for c in CANDIDATES if c in listings.columns]))
-    square = F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v)
-    group = F.struct("cluster", "n", "mean", "square")
-    groups = labelled.groupBy(KEY, "k", "cluster").agg(
-        F.count("*").alias("n"), F.array(*[F.avg(F.col("x")[i]) for i in width]).alias("mean"), F.avg(square).alias("square")
-    ).groupBy(KEY, "k").agg(F.collect_list(group).alias("groups"))
-    own = F.element_at(F.filter("groups", lambda g: g["cluster"] == F.col("cluster")), 1)["mean"]
-    distance = F.aggregate(F.zip_with("x", own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
-    measured = labelled.join(sized(groups), [KEY, "k"]).groupBy(KEY, "k").agg(
-        F.count("*").alias("n"), F.sum(distance).alias("cost"), F.avg(separation_of(F.col("x"), F.col("cluster"), F.col("groups"))).alias("separation")
+    assigned = cut_lineage(assign(rows, fit(rows, ks, starts, seed)))
+    shared = rows.sparkSession.sparkContext.broadcast(cluster_moments(assigned, ks))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for d, x, clusters in _by_dataset(batch):
+                for k, cluster, group in zip(ks, clusters.T, shared.value[d]):
+                    n, square, mean = group[:, 0], group[:, 1], group[:, 2:]
+                    gap = x - mean[cluster]
+                    found.append((d, k, len(x), float((gap * gap).sum()), float(separation_of(x, cluster, n, mean, square).sum())))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64()))], [KEY, "k", "n", "cost", "separation"])
+
+    measured = assigned.mapInArrow(measure, f"{KEY} bigint, k int, n bigint, cost double, separation double").groupBy(KEY, "k").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"), (F.sum("separation") / F.sum("n")).alias("separation")
     )
     explained = F.greatest(F.lit(0.0), 1 - F.col("cost") / (F.col("n") * F.col("n_features")))
     by_separation = Window.partitionBy(KEY).orderBy(F.desc("separation"), "k")
-    return measured.join(facts, KEY).select(
+    return measured.join(points, KEY).where("k <= points").join(facts, KEY).select(
         F.col(KEY).cast("bigint"), "k", "n", "n_features", "cost", explained.alias("explained"), "separation", (F.row_number().over(by_separation) == 1).alias("best")
     )

@@ -252,3 +252,16 @@ def test_clusters_do_not_depend_on_where_a_dataset_is_learned(spark):
     assert set(here) == set(spread) == set(mixed) == {1, 2}
     assert all(np.allclose(here[d], spread[d], equal_nan=True) for d in here) and np.allclose(here[1], mixed[1], equal_nan=True)
     assert all(np.isnan(c[0, 2:]).all() and np.isfinite(c[1]).all() for c in here.values())
+
+
+def test_separation_equals_the_mean_over_all_pairs():
+    # Made-up points in three clusters, one of them a single point, and a fourth without any.
+    rng = np.random.default_rng(2)
+    x, cluster = rng.normal(size=(31, 3)), np.array([0, 1] * 15 + [2])
+    own = [x[cluster == c] for c in range(3)]
+    n, mean, square = np.array([15, 15, 1, 0]), np.array([*(o.mean(axis=0) for o in own), [0.0] * 3]), np.array([*((o**2).sum(axis=1).mean() for o in own), 0.0])
+    apart = ((x[:, None] - x) ** 2).sum(axis=2)
+    for i, found in enumerate(clustering.separation_of(x, cluster, n, mean, square)):
+        a = apart[i, cluster == cluster[i]].sum() / max(n[cluster[i]] - 1, 1)
+        b = min(apart[i, cluster == c].mean() for c in range(3) if c != cluster[i])
+        assert found == pytest.approx((b - a) / max(a, b) if n[cluster[i]] > 1 else 0.0)
